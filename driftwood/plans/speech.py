@@ -222,3 +222,13 @@ TOP_WORD_PAIRS_SQL = f"""WITH {_SENTENCE_CTE}
 SELECT CAST(row_number() OVER (ORDER BY pair_count DESC, "left", "right") AS INTEGER) AS rank,
        "left", "right", pair_count
 FROM pairs ORDER BY pair_count DESC, "left", "right" LIMIT 20"""
+
+
+def speech_word_heavy_hitters(spark: SparkSession, root: str, n: int = 100,
+                              capacity: int = 2000) -> DataFrame:
+    """About the hundred most frequent content words (2009 on) from mergeable summaries."""
+    from driftwood.functions.text import content_tokens
+    from driftwood.operators.sketches import heavy_hitters
+    words = (_corpus(spark, root).filter(F.col("year") >= 2009)
+             .select(F.explode(content_tokens("clean_text")).alias("word")))
+    return heavy_hitters(words, "word", n, capacity).select(F.col("value").alias("word"), "est_count")
