@@ -112,4 +112,4 @@ def period_start(year, start: int = 2009, width: int = 4) -> Column:
 def period_label(pstart, width: int = 4) -> Column:
     """'2009-2013' for the period that starts in 2009 and covers 2009 to 2012."""
     p = _col(pstart)
-    return F.concat_ws("-", p.cast("string"), (p + F.lit(width)).cast("string"))
+    return F.when(p.isNotNull(), F.concat_ws("-", p.cast("string"), (p + F.lit(width)).cast("string")))
