@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.text import (clean_sentences, clean_words, content_tokens,
                                       period_label, period_start, year_from_path)
-from driftwood.operators.pairs import within_group_pairs
 
 
 def clean_corpus(texts: DataFrame) -> DataFrame:
@@ -65,28 +64,76 @@ def sentence_word_counts(sents: DataFrame) -> DataFrame:
             .groupBy("path", "pos", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def token_marginals(sword: DataFrame) -> DataFrame:
+def sentence_bags(sents: DataFrame) -> DataFrame:
+    """Per sentence: its distinct content words with counts, sorted, and token totals.
+
+    ``z`` is the sorted array of (words, counts) structs, ``t`` the token
+    count and ``q`` the sum of squared counts, so the sentence holds
+    (t^2 - q) / 2 weighted pairs. A sentence's words came from one row, so
+    gathering them back into one row adds no group larger than its input.
+    """
+    sw = sentence_word_counts(sents)
+    return sw.groupBy("path", "pos").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("word").alias("words"), F.col("n").alias("counts")))).alias("z"),
+        F.sum("n").alias("t"), F.sum(F.col("n") * F.col("n")).alias("q"))
+
+
+def token_marginals(bags: DataFrame) -> DataFrame:
     """Per word its count, plus the corpus token total and same-sentence pair total.
 
     A sentence with T tokens whose words occur n_w times holds
     (T^2 - sum n_w^2) / 2 weighted pairs, so the pair total needs no pairs.
     """
-    per_sentence = sword.groupBy("path", "pos").agg(
-        F.sum("n").alias("t"), F.sum(F.col("n") * F.col("n")).alias("q"))
-    totals = per_sentence.agg(F.sum("t").alias("all_tokens"),
-                              F.sum((F.col("t") * F.col("t") - F.col("q")) / 2).cast("long").alias("all_pairs")).first()
+    totals = bags.agg(F.sum("t").alias("all_tokens"),
+                      F.sum((F.col("t") * F.col("t") - F.col("q")) / 2).cast("long").alias("all_pairs")).first()
     all_tokens = int(totals["all_tokens"] or 0)
     all_pairs = int(totals["all_pairs"] or 0)
-    return (sword.groupBy("word").agg(F.sum("n").alias("word_count"))
+    words = bags.select(F.explode("z").alias("_wc"))
+    return (words.groupBy(F.col("_wc.words").alias("word")).agg(F.sum("_wc.counts").cast("long").alias("word_count"))
             .withColumn("all_tokens", F.lit(all_tokens).cast("long"))
             .withColumn("all_pairs", F.lit(all_pairs).cast("long")))
 
 
-def pair_counts(sword: DataFrame, min_count: int = 5, block_size: int = 512) -> DataFrame:
-    """Weighted same-sentence pair counts (left < right), kept if > ``min_count``."""
-    pairs = within_group_pairs(sword, ["path", "pos"], "word", ["n"], block_size=block_size)
-    return (pairs.groupBy(F.col("item_a").alias("left"), F.col("item_b").alias("right"))
-            .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("pair_count"))
+def _pairs_within(df: DataFrame, z: str) -> DataFrame:
+    """(left, right, w) for every i < j of a sorted (word, count) array, via two explodes."""
+    first = df.select(z, F.posexplode(z).alias("_i", "_a"))
+    rest = F.slice(F.col(z), F.col("_i") + 2, F.greatest(F.size(z) - F.col("_i") - 1, F.lit(0)))
+    return first.select("_a", F.explode(rest).alias("_b")).select(
+        F.col("_a.words").alias("left"), F.col("_b.words").alias("right"),
+        (F.col("_a.counts") * F.col("_b.counts")).cast("long").alias("w"))
+
+
+def _pairs_across(df: DataFrame, za: str, zb: str) -> DataFrame:
+    """(left, right, w) for every element of ``za`` with every element of ``zb``."""
+    return (df.select(zb, F.explode(za).alias("_a")).select("_a", F.explode(zb).alias("_b"))
+            .select(F.col("_a.words").alias("left"), F.col("_b.words").alias("right"),
+                    (F.col("_a.counts") * F.col("_b.counts")).cast("long").alias("w")))
+
+
+def pair_counts(bags: DataFrame, min_count: int = 5, block_size: int = 256) -> DataFrame:
+    """Weighted same-sentence pair counts (left < right), kept if > ``min_count``.
+
+    A sentence of up to ``block_size`` distinct words emits its pairs in
+    place with two chained explodes. A longer one is cut into blocks of its
+    sorted words; each pair of blocks becomes a row, the rows are spread
+    over tasks, and each emits at most ``block_size`` squared pairs. Words
+    are sorted, so the first word of a pair is always the smaller one.
+    """
+    z = bags.select("path", "pos", "z")
+    d = F.size("z")
+    small = _pairs_within(z.filter(d <= block_size), "z")
+    nb = F.ceil(F.size("z") / F.lit(block_size)).cast("int")
+    blocks = (z.filter(d > block_size)
+              .withColumn("_bi", F.explode(F.sequence(F.lit(0), nb - 1)))
+              .withColumn("_bj", F.explode(F.sequence(F.col("_bi"), nb - 1)))
+              .select("path", "pos", "_bi", "_bj",
+                      F.slice("z", F.col("_bi") * block_size + 1, block_size).alias("za"),
+                      F.slice("z", F.col("_bj") * block_size + 1, block_size).alias("zb"))
+              .repartition("path", "pos", "_bi", "_bj"))
+    same = _pairs_within(blocks.filter(F.col("_bi") == F.col("_bj")).select(F.col("za").alias("z")), "z")
+    cross = _pairs_across(blocks.filter(F.col("_bi") < F.col("_bj")), "za", "zb")
+    pairs = small.unionByName(same).unionByName(cross)
+    return (pairs.groupBy("left", "right").agg(F.sum("w").alias("pair_count"))
             .filter(F.col("pair_count") > min_count))
 
 

@@ -129,7 +129,7 @@ def word_spikes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sentence_words(spark: SparkSession, root: str) -> DataFrame:
-    return corpus.sentence_word_counts(corpus.sentences(read_table(spark, root, "speech_texts")))
+    return corpus.sentence_bags(corpus.sentences(read_table(spark, root, "speech_texts")))
 
 
 def speech_sentences(spark: SparkSession, root: str) -> DataFrame:

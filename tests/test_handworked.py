@@ -63,10 +63,11 @@ def test_period_stats_and_spikes(spark):
 
 def test_pair_counts_and_lift(spark):
     texts = spark.createDataFrame([("a.txt", "cat dog cat. dog fox.")], "path string, content string")
-    sw = corpus.sentence_word_counts(corpus.sentences(texts))
+    sw = corpus.sentence_bags(corpus.sentences(texts))
     pairs = corpus.pair_counts(sw, min_count=0)
     got = {(r["left"], r["right"]): r["pair_count"] for r in pairs.collect()}
     assert got == {("cat", "dog"): 2, ("dog", "fox"): 1}
+    assert {(r["left"], r["right"]): r["pair_count"] for r in corpus.pair_counts(sw, 0, block_size=1).collect()} == got
     marg = corpus.token_marginals(sw)
     m = marg.first()
     assert m["all_tokens"] == 5 and m["all_pairs"] == 3

@@ -128,3 +128,24 @@ def test_array_indexer_roundtrip(spark, tmp_path):
     unseen = spark.createDataFrame([(["z"],)], "g array<string>")
     with pytest.raises(Exception):
         loaded.transform(unseen).collect()
+
+
+@pytest.mark.parametrize("block", [1, 3, 256])
+def test_sentence_pairs_equal_brute_force(spark, block):
+    from driftwood.operators import corpus
+    rnd = random.Random(9)
+    vocab = [f"w{i}" for i in range(30)]
+    texts = []
+    for f in range(6):
+        sents = [" ".join(rnd.choice(vocab) for _ in range(rnd.randint(0, 40 if f else 200))) for _ in range(5)]
+        texts.append((f"f{f}.txt", ". ".join(sents)))
+    df = spark.createDataFrame(texts, "path string, content string")
+    bags = corpus.sentence_bags(corpus.sentences(df))
+    got = {(r["left"], r["right"]): r["pair_count"] for r in corpus.pair_counts(bags, -1, block).collect()}
+    want = Counter()
+    for _, content in texts:
+        for sent in content.split("."):
+            c = Counter(t for t in sent.split(" ") if t)
+            for a, b in itertools.combinations(sorted(c), 2):
+                want[(a, b)] += c[a] * c[b]
+    assert got == dict(want)
