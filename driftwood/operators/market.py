@@ -232,6 +232,11 @@ def volatility_features(book: DataFrame, trades: DataFrame, targets: DataFrame,
     return size_tau(base)
 
 
+def join_book_trade(book_features: DataFrame, trade_features: DataFrame) -> DataFrame:
+    """Buckets present in both feature tables (buckets without trades drop out)."""
+    return book_features.join(trade_features, on=BUCKET, how="inner")
+
+
 def bucket_inventory(book: DataFrame, trades: DataFrame, targets: DataFrame) -> DataFrame:
     """Per stock: buckets and distinct rows in each table, and gaps among targets."""
     bb = dedupe_ticks(book).groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("book_n"))

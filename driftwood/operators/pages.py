@@ -41,11 +41,12 @@ def extract_links(pages: DataFrame, start: str, end: str, url: str = "url",
 
 
 def pages_to_corpus(pages: DataFrame, links: DataFrame, heading_tag: str = "h3",
-                    end_marker: str = '<div class="pager">') -> DataFrame:
+                    end_marker: str = '<div class="pager">', keep: str = "all") -> DataFrame:
     """Speech pages (url's last segment is a listed href) to (url, year, title, body).
 
     The heading must end in ', YYYY'; pages without it or without the end
-    marker give no row.
+    marker give no row. ``keep="last"`` keeps only the latest-fetched speech
+    of each year (a max_by per year, not a window) instead of every speech.
     """
     open_tag, close_tag = f"<{heading_tag}>", f"</{heading_tag}>"
     targets = links.select(F.col("href").alias("_slug")).distinct()
@@ -59,8 +60,13 @@ def pages_to_corpus(pages: DataFrame, links: DataFrame, heading_tag: str = "h3",
            .filter(F.col("_section").isNotNull() & (close > 0))
            .withColumn("_heading", heading)
            .filter(F.col("_heading").rlike(", [0-9]{4}$")))
-    return out.select(
-        "url",
+    result = out.select(
+        "url", "fetched_at",
         F.substring(F.col("_heading"), -4, 4).cast("int").alias("year"),
         F.expr("substring(_heading, 1, length(_heading) - 6)").alias("title"),
         body.alias("body"))
+    if keep == "last":
+        best = F.max_by(F.struct("url", "title", "body"), F.struct("fetched_at", "url"))
+        result = result.groupBy("year").agg(best.alias("_b")).select("_b.url", "year", "_b.title", "_b.body")
+        return result.select("url", "year", "title", "body")
+    return result.select("url", "year", "title", "body")

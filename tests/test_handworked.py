@@ -152,3 +152,50 @@ def test_regression_and_binary_metrics(spark):
     b = metrics.binary_metrics_from_counts(tp=3, fp=1, fn=2, tn=4)
     assert (b["accuracy"], b["precision"], b["recall"]) == (0.7, 0.75, 0.6)
     assert b["f1"] == pytest.approx(0.6667, abs=1e-4)
+
+
+def test_column_helpers(spark):
+    from driftwood.operators import columns
+    df = spark.createDataFrame([("1", "x", 0), ("5-12", "y", 2), (None, "z", 1)], "a string, b string, s int")
+    p = columns.project(df, keep=["a", "b"], rename={"a": "amount"}, prefix="p_", untouched=["b"])
+    assert p.columns == ["p_amount", "b"]
+    c = columns.cast_columns(df, ["a"]).collect()
+    assert [r["a"] for r in c] == [1.0, None, None]
+    r = df.select(columns.recode("s", {0: 2})).collect()
+    assert [x[0] for x in r] == [2, 2, 1]
+    assert columns.filter_range(df, "s", 1, 2).count() == 2
+    assert columns.filter_range(df, "s", 1, None, lo_strict=True).count() == 1
+    strings, numbers = columns.select_features(df, ["b"])
+    assert strings == ["a"] and numbers == ["s"]
+    top = columns.top_n(df, [F.col("s").desc()], 2).collect()
+    assert [(x["s"], x["rank"]) for x in top] == [(2, 1), (1, 2)]
+    assert columns.union_all(df, df, df).count() == 9
+
+
+def test_weighted_metrics(spark):
+    from driftwood.operators import metrics
+    rows = [(1.0, 1.0)] * 3 + [(0.0, 1.0)] + [(1.0, 0.0)] * 2 + [(0.0, 0.0)] * 4
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    m = metrics.weighted_metrics(df)
+    # class 1: precision 3/4, recall 3/5, support 5; class 0: precision 4/6, recall 4/5, support 5
+    assert m["accuracy"] == pytest.approx(0.7)
+    assert m["weighted_precision"] == pytest.approx((0.75 * 5 + (4 / 6) * 5) / 10)
+    assert m["weighted_recall"] == pytest.approx(0.7)
+    cm = {(r["label"], r["prediction"]): r["n"] for r in metrics.confusion_matrix(df).collect()}
+    assert cm == {(1.0, 1.0): 3, (0.0, 1.0): 1, (1.0, 0.0): 2, (0.0, 0.0): 4}
+
+
+def test_same_year_speeches_keep_options(spark):
+    from driftwood.operators import pages
+    idx = '<ul class="speech-list"><li><a href="a.html"></a></li><li><a href="b.html"></a></li></ul>'
+    body = '<h3>{t}, 2012</h3>text<div class="pager">'
+    rows = [(1, "http://h/index-0.html", "2020-01-01", idx),
+            (2, "http://h/a.html", "2020-01-01", body.format(t="A")),
+            (3, "http://h/b.html", "2020-01-02", body.format(t="B"))]
+    df = (spark.createDataFrame(rows, "page_id long, url string, fetched_at string, html string")
+          .withColumn("fetched_at", F.to_timestamp("fetched_at")))
+    links = pages.extract_links(df.filter(F.col("url").contains("/index-")), '<ul class="speech-list">', "</ul>")
+    both = pages.pages_to_corpus(df, links).collect()
+    assert sorted(r["title"] for r in both) == ["A", "B"]
+    last = pages.pages_to_corpus(df, links, keep="last").collect()
+    assert [(r["title"], r["year"], r["body"]) for r in last] == [("B", 2012, "text")]
