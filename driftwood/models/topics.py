@@ -114,3 +114,27 @@ def tweet_topic_sentiment(spark: SparkSession, root: str, folds: int = 10, out:
     featured.unpersist()
     split.unpersist()
     return spark.createDataFrame(rows, "features string, auc double, best_max_iter int, n_train long, n_test long")
+
+
+def topic_tables(docs: DataFrame, tf_model, lda_model, key: str = "tweet_id") -> dict[str, DataFrame]:
+    """The tables a topic-model viewer needs, as DataFrames.
+
+    * ``topic_term``: (topic, term, weight), every term of every topic.
+    * ``doc_topic``: (key, topic, weight) of valid mixtures.
+    * ``doc_length``: (key, length) in tokens.
+    * ``term_frequency``: (term, term_count) over all documents.
+    """
+    spark = SparkSession.getActiveSession()
+    vocab = tf_model.stages[0].vocabulary
+    vocab_df = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
+    full = lda_model.describeTopics(max(len(vocab), 1))
+    topic_term = (full.select("topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("tw"))
+                  .select(F.col("topic").cast("int"), F.col("tw.termIndices").alias("idx"),
+                          F.col("tw.termWeights").alias("weight"))
+                  .join(vocab_df, on="idx", how="inner").select("topic", "term", "weight"))
+    doc_topic = valid_mixtures(lda_model.transform(tf_model.transform(docs)), key)
+    doc_length = docs.select(key, F.size("tokens").alias("length"))
+    term_frequency = (docs.select(F.explode("tokens").alias("term")).groupBy("term")
+                      .agg(F.count(F.lit(1)).alias("term_count")))
+    return {"topic_term": topic_term, "doc_topic": doc_topic, "doc_length": doc_length,
+            "term_frequency": term_frequency}

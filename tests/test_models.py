@@ -116,3 +116,14 @@ def test_saved_model_predicts_the_same(spark, tmp_path):
     a = [r["prediction"] for r in model.transform(df).orderBy("id").collect()]
     b = [r["prediction"] for r in again.transform(df).orderBy("id").collect()]
     assert a == pytest.approx(b)
+
+
+def test_topic_tables(spark):
+    rows = [(f"d{i}", [f"t{(i + k) % 12}" for k in range(5)]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "tweet_id string, tokens array<string>")
+    tf, lda = TP.fit_topics(docs)
+    t = TP.topic_tables(docs, tf, lda)
+    tt = t["topic_term"].groupBy("topic").agg(F.sum("weight").alias("s"), F.count(F.lit(1)).alias("n")).collect()
+    assert len(tt) == 10 and all(abs(r["s"] - 1) < 1e-6 and r["n"] == 12 for r in tt)
+    assert t["doc_length"].filter("length = 5").count() == 30
+    assert t["term_frequency"].agg(F.sum("term_count")).first()[0] == 150
