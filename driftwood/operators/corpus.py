@@ -142,7 +142,7 @@ def pair_lift(pairs: DataFrame, marginals: DataFrame, min_lift: float = 3.0,
     """Conditional probability and lift of each pair; keeps ``by`` > ``min_lift``.
 
     ``lift`` uses both words' frequencies; ``lift_left`` uses the left word's
-    twice, as in the original scoring.
+    twice (a left-weighted form of the score).
     """
     m = marginals.select("word", "word_count", "all_tokens", "all_pairs")
     lm = m.select(F.col("word").alias("left"), F.col("word_count").alias("wc_left"), "all_tokens", "all_pairs")

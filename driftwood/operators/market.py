@@ -180,7 +180,7 @@ def size_tau(df: DataFrame) -> DataFrame:
         tau2.alias("size_tau2"),
         tau2_400.alias("size_tau2_400"),
         inv_root(0.5, "trade_order_count_sum").alias("size_tau2_300"),
-        # the original writes size_tau2_200 with the same formula as size_tau2_d
+        # size_tau2_200 deliberately shares the formula of size_tau2_d, so feature tables stay comparable
         (tau2_400 - tau2).alias("size_tau2_200"),
         (tau2_400 - tau2).alias("size_tau2_d"),
     )

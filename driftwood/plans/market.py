@@ -134,7 +134,7 @@ def stock_volatility_ranking(spark: SparkSession, root: str) -> DataFrame:
                          F.row_number().over(w).cast("int").alias("rank"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 def _div(n: str, d: str) -> str:
     return f"CASE WHEN ({d}) = 0 THEN NULL ELSE ({n}) / ({d}) END"

@@ -95,7 +95,7 @@ def movie_raters_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> Da
     return r.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("raters"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _RATINGS = """
 valid AS (SELECT * FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0 AND 5

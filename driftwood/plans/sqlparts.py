@@ -1,4 +1,4 @@
-"""Shared fragments for the DuckDB reference SQL kept beside each job."""
+"""Shared fragments for the DuckDB statements of each job's result, used by the tests."""
 
 from driftwood.functions.text import ENGLISH_STOP_WORDS
 

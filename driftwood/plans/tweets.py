@@ -89,7 +89,7 @@ def tweet_daily_users_approx(spark: SparkSession, root: str, rsd: float = 0.01)
             .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("users")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _COMPLETE = ("complete AS (SELECT DISTINCT * FROM tweets WHERE "
              + " AND ".join(f"{c} IS NOT NULL" for c in TWEET_COLUMNS) + ")")

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must match DuckDB on the same tables."""
+"""Every job with a SQL statement of its result must match DuckDB on the same tables."""
 
 import os
 
