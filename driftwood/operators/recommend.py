@@ -27,6 +27,17 @@ def latest_ratings(events: DataFrame) -> DataFrame:
             .select(USER, ITEM, F.col("_b.rating").alias(RATING), F.col("_b.rated_at").alias("rated_at")))
 
 
+def upsert_ratings(current: DataFrame | None, events: DataFrame) -> DataFrame:
+    """Merge new rating events into a merged ratings table; the latest valid rating wins.
+
+    The current table already holds one winner per pair, so merging is the
+    same max_by reduction over the union, and replaying events is harmless.
+    """
+    cols = [USER, ITEM, RATING, "rated_at"]
+    both = events.select(*cols) if current is None else current.select(*cols).unionByName(events.select(*cols))
+    return latest_ratings(both)
+
+
 def item_similarity(ratings: DataFrame, block_size: int = 512) -> DataFrame:
     """Cosine similarity over common raters and their count, per item pair a < b."""
     pairs = within_group_pairs(ratings.select(USER, ITEM, RATING), [USER], ITEM, [RATING], block_size)

@@ -22,14 +22,22 @@ def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_ratings(read_table(spark, root, "ratings"))
 
 
-def rating_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Quarantine invalid ratings and store the latest valid rating per pair."""
+def rating_ingest(spark: SparkSession, root: str, out: str | None = None,
+                  current: str | None = None) -> DataFrame:
+    """Quarantine invalid ratings and upsert the latest valid rating per pair.
+
+    ``current`` names an earlier merged ratings table to merge into; the
+    result is written as a new table under ``out`` (the earlier one is left
+    as it is).
+    """
     raw = read_table(spark, root, "ratings")
     base = out or run_dir(spark, "rating_ingest")
     write_table(raw.filter(~R.valid_rating() | F.col("rating").isNull()), f"{base}/quarantine")
-    merged = R.latest_ratings(raw)
+    existing = spark.read.schema("user_id long, movie_id long, rating double, rated_at timestamp").parquet(current) \
+        if current else None
+    merged = R.upsert_ratings(existing, raw)
     write_table(merged, f"{base}/ratings")
-    return merged
+    return spark.read.parquet(f"{base}/ratings").select("user_id", "movie_id", "rating", "rated_at")
 
 
 def split_ratings(spark: SparkSession, root: str) -> DataFrame:

@@ -149,3 +149,17 @@ def test_sentence_pairs_equal_brute_force(spark, block):
             for a, b in itertools.combinations(sorted(c), 2):
                 want[(a, b)] += c[a] * c[b]
     assert got == dict(want)
+
+
+def test_rating_upsert_is_idempotent(spark):
+    ev = spark.createDataFrame(
+        [(1, 1, 3.0, "2020-01-01"), (1, 2, 4.0, "2020-01-01")],
+        "user_id long, movie_id long, rating double, rated_at string").withColumn("rated_at", F.to_timestamp("rated_at"))
+    later = spark.createDataFrame(
+        [(1, 1, 5.0, "2021-01-01"), (1, 2, 1.0, "2019-01-01"), (2, 1, 2.0, "2020-06-01")],
+        "user_id long, movie_id long, rating double, rated_at string").withColumn("rated_at", F.to_timestamp("rated_at"))
+    v1 = recommend.upsert_ratings(None, ev)
+    v2 = recommend.upsert_ratings(v1, later)
+    v3 = recommend.upsert_ratings(v2, later)
+    got = sorted((r["user_id"], r["movie_id"], r["rating"]) for r in v3.collect())
+    assert got == [(1, 1, 5.0), (1, 2, 4.0), (2, 1, 2.0)]
