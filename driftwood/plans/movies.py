@@ -178,3 +178,23 @@ GENRE_RATING_SUMMARY_SQL = f"""WITH {_RATINGS}, g AS (
 ), per AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM merged GROUP BY 1)
 SELECT genre, count(*) AS n_movies, coalesce(sum(n), 0)::BIGINT AS n_ratings, sum(s) / sum(n) AS mean_rating
 FROM g LEFT JOIN per USING (movie_id) GROUP BY genre"""
+
+
+def rating_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Set-aside rating events per day and reason (null, NaN, below 0, above 5)."""
+    r = read_table(spark, root, "ratings")
+    rating = F.col("rating")
+    reason = (F.when(rating.isNull(), "null").when(F.isnan(rating), "nan")
+              .when(rating < 0, "below_range").when(rating > 5, "above_range"))
+    return (r.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .groupBy(F.to_date("rated_at").alias("day"), "reason").agg(F.count(F.lit(1)).alias("n")))
+
+
+RATING_QUARANTINE_SUMMARY_SQL = """
+SELECT CAST(rated_at AS DATE) AS day,
+  CASE WHEN rating IS NULL THEN 'null' WHEN isnan(rating) THEN 'nan'
+       WHEN rating < 0 THEN 'below_range' ELSE 'above_range' END AS reason,
+  count(*) AS n
+FROM ratings
+WHERE rating IS NULL OR isnan(rating) OR rating < 0 OR rating > 5
+GROUP BY 1, 2"""

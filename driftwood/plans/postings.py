@@ -118,3 +118,20 @@ POSTING_UNDERSAMPLE_SQL = f"""WITH {_VALID_CTE}
 SELECT job_id, fraudulent FROM valid
 WHERE (fraudulent = '1' AND {unit_hash_sql(UNDERSAMPLE_SEED, 'job_id')} < 1.0)
    OR (fraudulent = '0' AND {unit_hash_sql(UNDERSAMPLE_SEED, 'job_id')} < 0.06)"""
+
+
+def posting_location_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Validated postings and fraud share per country code (first part of location)."""
+    v = validated_postings(spark, root)
+    country = F.nullif(F.trim(F.split(F.col("location"), ",").getItem(0)), F.lit(""))
+    return (v.withColumn("country", country).groupBy("country")
+            .agg(F.count(F.lit(1)).alias("n_postings"),
+                 F.count(F.when(F.col("fraudulent") == "1", 1)).alias("n_fraudulent"))
+            .withColumn("fraud_share", F.col("n_fraudulent") / F.col("n_postings")))
+
+
+POSTING_LOCATION_BREAKDOWN_SQL = f"""WITH {_VALID_CTE}, c AS (
+  SELECT nullif(trim(split_part(location, ',', 1)), '') AS country, fraudulent FROM valid)
+SELECT country, count(*) AS n_postings, count(*) FILTER (WHERE fraudulent = '1') AS n_fraudulent,
+       count(*) FILTER (WHERE fraudulent = '1') / count(*) AS fraud_share
+FROM c GROUP BY country"""
