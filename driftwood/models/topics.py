@@ -90,7 +90,8 @@ def tweet_topic_sentiment(spark: SparkSession, root: str, folds: int = 10, out:
     """
     base = out or run_dir(spark, "tweet_topic_sentiment")
     docs = TW.english_tweets(spark, root).select(
-        "tweet_id", "tokens", F.when(F.col("sentiment") == 1, 1.0).otherwise(0.0).alias("label"))
+        "tweet_id", "tokens", F.when(F.col("sentiment") == 1, 1.0).otherwise(0.0).alias(
+            "label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}))
     split = hash_split(docs, ["tweet_id"], 0.3, SPLIT_SEED).cache()
     train_docs = split.filter(F.col("split") == "train")
     tf, lda = fit_topics(train_docs)
