@@ -91,6 +91,29 @@ def predict_item_cf(queries: DataFrame, ratings: DataFrame, sims: DataFrame, k:
     return queries.join(pred, on=[USER, ITEM], how="left")
 
 
+def predict_item_cf_rated(ratings: DataFrame, sims: DataFrame, k: int = 20, block_size: int = 512) -> DataFrame:
+    """Neighbour prediction of every stored rating from the same user's other ratings.
+
+    The special case of :func:`predict_item_cf` where the queries are the
+    ratings themselves: each unordered pair of a user's movies is joined to
+    its similarity once and then read in both directions, so half as many
+    rows reach the join.
+    """
+    r = ratings.select(USER, ITEM, RATING)
+    pairs = within_group_pairs(r, [USER], ITEM, [RATING], block_size)
+    s = sims.filter(F.col("score") > 0).select(F.col("movie_a").alias("item_a"), F.col("movie_b").alias("item_b"), "score")
+    j = pairs.join(s, on=["item_a", "item_b"], how="inner")
+    both = (j.select(USER, F.col("item_a").alias("_m"), F.col("item_b").alias("_n"), F.col("rating_b").alias("_rn"), "score")
+            .unionByName(j.select(USER, F.col("item_b").alias("_m"), F.col("item_a").alias("_n"),
+                                  F.col("rating_a").alias("_rn"), "score")))
+    w = Window.partitionBy(USER, "_m").orderBy(F.col("score").desc(), F.col("_n").asc())
+    top = both.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k)
+    pred = (top.groupBy(USER, "_m")
+            .agg(F.try_divide(F.sum(F.col("score") * F.col("_rn")), F.sum("score")).alias("prediction"))
+            .withColumnRenamed("_m", ITEM))
+    return ratings.join(pred, on=[USER, ITEM], how="left")
+
+
 def split_genres(col: str = "genres", sep: str = "|"):
     """Separator-delimited names to an array, order kept."""
     import re
