@@ -1,8 +1,8 @@
 """Per-bucket order-book and trade features.
 
 A bucket is one (stock_id, time_id). Each tick table is shuffled once, on
-the bucket key: exact repeats are dropped by comparing each row with its
-predecessor in a window sorted by second (equal rows are adjacent), returns
+the bucket key: repeated ticks are dropped by comparing each row's second
+with its predecessor's in a window sorted by second, returns
 use the same window, and the bucket aggregates reuse its partitioning, so
 the plan has one exchange per tick table. A bucket holds at most one row
 per second, so per-bucket state (sorts, exact percentiles) is bounded
@@ -24,17 +24,23 @@ BOOK_SPREADS = ["wap_balance", "price_spread", "price_spread2", "bid_spread", "a
                 "bid_ask_spread", "total_volume", "volume_imbalance"]
 
 
-def _bucket_window(df: DataFrame) -> Window:
-    rest = [c for c in df.columns if c not in BUCKET and c != "seconds_in_bucket"]
-    return Window.partitionBy(*BUCKET).orderBy("seconds_in_bucket", *rest)
+def _bucket_window(df: DataFrame | None = None) -> Window:
+    return Window.partitionBy(*BUCKET).orderBy("seconds_in_bucket")
 
 
 def dedupe_ticks(df: DataFrame) -> DataFrame:
-    """Drop exact repeated rows inside the bucket-partitioned window."""
-    w = _bucket_window(df)
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (df.withColumn("_prev", F.lag(row).over(w))
-            .filter(~F.col("_prev").eqNullSafe(row)).drop("_prev"))
+    """Drop repeated ticks inside the bucket-partitioned window.
+
+    Rows equal in (stock_id, time_id, seconds_in_bucket) are copies of one
+    tick, so a row is dropped when its second equals the previous row's.
+    Comparing only the key keeps column pruning intact: a job that needs
+    two columns reads those and the key, not the whole row.
+    """
+    w = _bucket_window()
+    prev = F.lag("seconds_in_bucket").over(w)
+    return (df.withColumn("_prev_sec", prev)
+            .filter(F.col("_prev_sec").isNull() | (F.col("_prev_sec") != F.col("seconds_in_bucket")))
+            .drop("_prev_sec"))
 
 
 def book_rows(book: DataFrame) -> DataFrame:
