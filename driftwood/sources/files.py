@@ -72,8 +72,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """One row per text file under ``folder``: its path and whole content."""
-    return (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-            .text(folder)
+    return (spark.read.option("recursiveFileLookup", True)
+            .text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
 
 
