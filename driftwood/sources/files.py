@@ -70,11 +70,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
-def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per text file under ``folder``: its path and whole content."""
-    return (spark.read.option("recursiveFileLookup", True)
-            .text(folder, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
+def read_corpus(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
+    """One row per text file under ``folder``: its path and whole content (UTF-8).
+
+    The binary-file source is used because it yields every file, empty ones
+    included, as one row; each file is read by one task.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            .option("pathGlobFilter", glob).load(folder)
+            .select(F.col("path"), F.decode(F.col("content"), "UTF-8").alias("content")))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
