@@ -73,8 +73,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 def read_corpus(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
     """One row per text file under ``folder``: its path and whole content (UTF-8).
 
-    The binary-file source is used because it yields every file, empty ones
-    included, as one row; each file is read by one task.
+    Each file is read whole by one task. Spark's file scans skip files of
+    zero bytes, so an empty file yields no row; callers that must keep empty
+    documents should load them from a table (as the speech jobs do).
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", True)
             .option("pathGlobFilter", glob).load(folder)

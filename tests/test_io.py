@@ -34,7 +34,8 @@ def test_corpus_folder(spark, tmp_path):
     (d / "2_notes.txt").write_text("")
     rows = {r["path"].rsplit("/", 1)[1]: r["content"] for r in files.read_corpus(spark, str(tmp_path / "speeches")).collect()}
     assert rows["1_2012.txt"] == "<p>First.</p>\n<p>Second!</p>"
-    assert rows["2_notes.txt"] == ""
+    # zero-byte files are skipped by Spark's file scans
+    assert "2_notes.txt" not in rows
 
 
 def test_partitioned_roundtrip_prunes_partitions(spark, tmp_path, sf001):
