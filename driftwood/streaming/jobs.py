@@ -108,6 +108,8 @@ def read_bucket_volatility(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- ratings
 
 PAIR_STATE = "rated_at timestamp, rating double"
+CHANGE_SCHEMA = "user_id long, movie_id long, rating double, rated_at timestamp, d_n long, d_sum double"
+PAIR_SCHEMA = "user_id long, movie_id long, rating double, rated_at timestamp"
 DELTA_SCHEMA = "movie_id long, d_n long, d_sum double"
 
 
@@ -127,10 +129,11 @@ def _merge_pair(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
         return
     if old is not None and pd.Timestamp(old[0]) == pd.Timestamp(best[0]) and float(old[1]) == best[1]:
         return
-    state.update((best[0], best[1]))
+    state.update((pd.Timestamp(best[0]).to_pydatetime(), best[1]))
     d_n = 0 if old is not None else 1
     d_sum = best[1] - (float(old[1]) if old is not None else 0.0)
-    yield pd.DataFrame({"movie_id": [int(key[1])], "d_n": [d_n], "d_sum": [d_sum]})
+    yield pd.DataFrame({"user_id": [int(key[0])], "movie_id": [int(key[1])], "rating": [best[1]],
+                        "rated_at": [pd.Timestamp(best[0])], "d_n": [d_n], "d_sum": [d_sum]})
 
 
 def movie_stats_stream(spark: SparkSession, source: str, out: str, max_files: int = 1,
@@ -145,12 +148,15 @@ def movie_stats_stream(spark: SparkSession, source: str, out: str, max_files: in
     r = _source(spark, "ratings", source, max_files)
 
     valid = r.filter(valid_rating()).select("user_id", "movie_id", "rated_at", "rating")
-    deltas = valid.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _merge_pair, DELTA_SCHEMA, PAIR_STATE, "update", GroupStateTimeout.NoTimeout)
+    changes = valid.groupBy("user_id", "movie_id").applyInPandasWithState(
+        _merge_pair, CHANGE_SCHEMA, PAIR_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_batch(batch.select("user_id", "movie_id", "rating", "rated_at"), f"{out}/pair_changes", batch_id)
         per_movie = batch.groupBy("movie_id").agg(F.sum("d_n").alias("d_n"), F.sum("d_sum").alias("d_sum"))
         write_batch(per_movie, f"{out}/movie_deltas", batch_id)
+        batch.unpersist()
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/quarantine", batch_id)
@@ -159,12 +165,18 @@ def movie_stats_stream(spark: SparkSession, source: str, out: str, max_files: in
     qw = (bad.writeStream.option("checkpointLocation", f"{out}/checkpoint_quarantine").foreachBatch(quarantine))
     qw = qw.trigger(availableNow=True) if available_now else qw.trigger(processingTime="30 seconds")
     q_bad = qw.start()
-    q = _start(deltas, out, sink, "update", available_now)
+    q = _start(changes, out, sink, "update", available_now)
     if available_now:
         run(q_bad)
     return q, q_bad
 
 
+def read_rating_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """The current winning rating of every (user, movie) pair seen by the stream."""
+    changes = read_batches(spark, f"{out}/pair_changes", PAIR_SCHEMA)
+    return latest_by_key(changes, ["user_id", "movie_id"]).select("user_id", "movie_id", "rating", "rated_at")
+
+
 def read_movie_stats(spark: SparkSession, out: str) -> DataFrame:
     d = read_batches(spark, f"{out}/movie_deltas", DELTA_SCHEMA)
     agg = d.groupBy("movie_id").agg(F.sum("d_n").alias("n_ratings"), F.sum("d_sum").alias("_s"))
