@@ -65,7 +65,7 @@ def language_profiles(samples: DataFrame, text: str = "text", lang: str = "lang"
     The normalisers are one number per language, so they are collected.
     """
     grams = samples.select(F.col(lang).alias("lang"), F.explode(trigrams(F.lower(F.col(text)))).alias("trigram"))
-    counts = grams.groupBy("lang", "trigram").agg(F.count(F.lit(1)).alias("c")).cache()
+    counts = grams.groupBy("lang", "trigram").agg(F.count(F.lit(1)).alias("c"))
     stats = counts.agg(F.countDistinct("trigram").alias("v")).first()
     v = int(stats["v"] or 0)
     totals = bounded_collect(counts.groupBy("lang").agg(F.sum("c").alias("n")), 10000, "language list")
