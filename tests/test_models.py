@@ -127,3 +127,12 @@ def test_topic_tables(spark):
     assert len(tt) == 10 and all(abs(r["s"] - 1) < 1e-6 and r["n"] == 12 for r in tt)
     assert t["doc_length"].filter("length = 5").count() == 30
     assert t["term_frequency"].agg(F.sum("term_count")).first()[0] == 150
+
+
+def test_network_size_for_fraud_layers(spark):
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.linalg import Vectors
+    df = spark.createDataFrame([(Vectors.dense([0.0] * 203), 0.0), (Vectors.dense([1.0] * 203), 1.0)],
+                               ["features", "label"])
+    m = MultilayerPerceptronClassifier(layers=[203, 204, 203, 2], maxIter=1, seed=1234).fit(df)
+    assert len(m.weights) == 83639
