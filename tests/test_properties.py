@@ -163,3 +163,26 @@ def test_rating_upsert_is_idempotent(spark):
     v3 = recommend.upsert_ratings(v2, later)
     got = sorted((r["user_id"], r["movie_id"], r["rating"]) for r in v3.collect())
     assert got == [(1, 1, 5.0), (1, 2, 4.0), (2, 1, 2.0)]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf01):
+    from driftwood.operators import corpus, market
+    from driftwood.sources.tables import read_table
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    texts = read_table(spark, sf01, "speech_texts")
+    a = corpus.pair_counts(corpus.sentence_bags(corpus.sentences(texts.repartition(1))))
+    b = corpus.pair_counts(corpus.sentence_bags(corpus.sentences(texts.repartition(7))))
+    assert rows(a) == rows(b)
+    trades = read_table(spark, sf01, "trades")
+    f1 = market.trade_bucket_features(trades.repartition(1)).select("stock_id", "time_id", "trade_size_sum",
+                                                                   "trade_seconds_in_bucket_count_unique")
+    f2 = market.trade_bucket_features(trades.repartition(5, "price")).select(
+        "stock_id", "time_id", "trade_size_sum", "trade_seconds_in_bucket_count_unique")
+    assert rows(f1) == rows(f2)
+    ratings = read_table(spark, sf01, "ratings")
+    s1 = recommend.item_similarity(recommend.latest_ratings(ratings.repartition(2))).select("movie_a", "movie_b", "strength")
+    s2 = recommend.item_similarity(recommend.latest_ratings(ratings.repartition(9))).select("movie_a", "movie_b", "strength")
+    assert rows(s1) == rows(s2)
