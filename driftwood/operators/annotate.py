@@ -89,14 +89,16 @@ def detect_language(docs: DataFrame, text: str, key: str, samples: DataFrame,
     prof, norms = language_profiles(samples)
     langs = sorted(norms)
     low = F.lower(F.col(text))
-    base = docs.select(key, F.greatest(F.length(low) - 2, F.lit(0)).alias("_t"), trigrams(low).alias("_g"))
     n_prof = prof.count()
     prof_side = F.broadcast(prof) if n_prof <= max_broadcast_rows else prof
-    hits = (base.select(key, F.explode("_g").alias("trigram"))
-            .join(prof_side, on="trigram", how="inner")
-            .groupBy(key).agg(*[F.sum(F.when(F.col("lang") == l, F.col("lc"))).alias(f"_s{i}")
-                                for i, l in enumerate(langs)]))
-    scored = base.drop("_g").join(hits, on=key, how="left")
+    # explode_outer keeps texts without trigrams, so every text reaches the
+    # aggregate and no join back to the documents is needed
+    grams = docs.select(key, F.greatest(F.length(low) - 2, F.lit(0)).alias("_t"),
+                        F.explode_outer(trigrams(low)).alias("trigram"))
+    scored = (grams.join(prof_side, on="trigram", how="left")
+              .groupBy(key).agg(F.max("_t").alias("_t"),
+                                *[F.sum(F.when(F.col("lang") == l, F.col("lc"))).alias(f"_s{i}")
+                                  for i, l in enumerate(langs)]))
     if not langs:
         return scored.select(key, F.lit(UNDETERMINED).alias("lang"))
     cands = [F.struct((F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) - F.col("_t") * F.lit(norms[l])).alias("s"),
