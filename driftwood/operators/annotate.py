@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.runtime import bounded_collect, shared_root, small_map
+from driftwood.runtime import bounded_collect, materialize, small_map
 
 NEGATORS = ["not", "no"]
 UNDETERMINED = "und"
@@ -66,8 +66,7 @@ def language_profiles(samples: DataFrame, text: str = "text", lang: str = "lang"
     """
     grams = samples.select(F.col(lang).alias("lang"), F.explode(trigrams(F.lower(F.col(text)))).alias("trigram"))
     # the profile (one row per language and trigram) is read four times; write it once
-    shared_root(samples.sparkSession)
-    counts = grams.groupBy("lang", "trigram").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    counts = materialize(grams.groupBy("lang", "trigram").agg(F.count(F.lit(1)).alias("c")))
     stats = counts.agg(F.countDistinct("trigram").alias("v")).first()
     v = int(stats["v"] or 0)
     totals = bounded_collect(counts.groupBy("lang").agg(F.sum("c").alias("n")), 10000, "language list")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwood.runtime import shared_root
+from driftwood.runtime import materialize
 from driftwood.functions.market import (book_row_columns, realized_volatility,
                                         realized_volatility_from, row_key, safe_ln)
 
@@ -231,8 +231,7 @@ def volatility_features(book: DataFrame, trades: DataFrame, targets: DataFrame,
             .withColumn("row_id", row_key(*BUCKET)))
     # the group statistics read this table three times; a reliable checkpoint
     # (one row per target) keeps the tick pipelines from running again
-    shared_root(base.sparkSession)
-    base = base.checkpoint(eager=True)
+    base = materialize(base)
     base = group_stats(base, "stock_id", "stock", within=within)
     base = group_stats(base, "time_id", "time", within=within)
     return size_tau(base)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.operators.ranking import dense_index
-from driftwood.runtime import shared_root
+from driftwood.runtime import materialize
 
 
 def term_frequencies(docs: DataFrame, key: str, tokens: str) -> DataFrame:
@@ -21,8 +21,7 @@ def tf_idf(docs: DataFrame, key: str, tokens: str) -> DataFrame:
     The (key, tokens) table is checkpointed once, so counting N and building
     the term tables do not each rerun the upstream annotation.
     """
-    shared_root(docs.sparkSession)
-    docs = docs.select(key, tokens).checkpoint(eager=True)
+    docs = materialize(docs.select(key, tokens))
     n_docs = docs.count()
     tf = term_frequencies(docs, key, tokens)
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))

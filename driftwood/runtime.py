@@ -70,3 +70,19 @@ def scalar(df: DataFrame, *cols: str):
     """Run a one-row aggregate and return its values (a handful of numbers)."""
     row = df.select(*cols).first()
     return tuple(row) if len(cols) > 1 else row[0]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder once and cut its lineage.
+
+    An eager checkpoint runs one job to count rows and another to write
+    them, which would recompute the input; persisting first lets the write
+    reuse the computed blocks. The persisted copy is released afterwards:
+    later reads use the checkpoint files, which survive executor loss.
+    """
+    shared_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
