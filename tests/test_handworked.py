@@ -199,3 +199,18 @@ def test_same_year_speeches_keep_options(spark):
     assert sorted(r["title"] for r in both) == ["A", "B"]
     last = pages.pages_to_corpus(df, links, keep="last").collect()
     assert [(r["title"], r["year"], r["body"]) for r in last] == [("B", 2012, "text")]
+
+
+def test_sentiment_join_path_equals_inline_path(spark):
+    from driftwood.operators import annotate
+    lex = spark.createDataFrame([("good", 2), ("bad", -3), ("love", 3)], "word string, polarity int")
+    docs = spark.createDataFrame(
+        [("a", ["this", "is", "good"]), ("b", ["not", "good"]), ("c", ["no", "bad", "love"]), ("d", []),
+         ("e", ["plain", "words"])], "tweet_id string, words array<string>")
+    inline = {r["tweet_id"]: (r["score"], r["sentiment"]) for r in
+              annotate.sentiment_scores(docs, "words", lex, "tweet_id").collect()}
+    joined = {r["tweet_id"]: (r["score"], r["sentiment"]) for r in
+              annotate.sentiment_scores(docs, "words", lex, "tweet_id", max_inline=1).collect()}
+    assert inline == joined
+    assert inline["a"] == (2.0, 1) and inline["b"] == (-2.0, 2) and inline["d"] == (0.0, 0)
+    assert inline["c"] == pytest.approx((3.0, 1)) and inline["e"] == (0.0, 0)
