@@ -214,3 +214,18 @@ def test_sentiment_join_path_equals_inline_path(spark):
     assert inline == joined
     assert inline["a"] == (2.0, 1) and inline["b"] == (-2.0, 2) and inline["d"] == (0.0, 0)
     assert inline["c"] == pytest.approx((3.0, 1)) and inline["e"] == (0.0, 0)
+
+
+def test_language_join_path_equals_broadcast_path(spark, sf001):
+    from driftwood.operators import annotate
+    from driftwood.sources.tables import read_table
+    # made-up sentences for the test, one per language
+    docs = spark.createDataFrame([("1", "the weather is nice today"), ("2", "das wetter ist heute schön"),
+                                  ("3", "el tiempo es agradable hoy"), ("4", "il fait beau aujourd'hui"),
+                                  ("5", "ok")], "tweet_id string, tweet string")
+    samples = read_table(spark, sf001, "language_samples")
+    a = {r["tweet_id"]: r["lang"] for r in annotate.detect_language(docs, "tweet", "tweet_id", samples).collect()}
+    b = {r["tweet_id"]: r["lang"] for r in
+         annotate.detect_language(docs, "tweet", "tweet_id", samples, max_broadcast_rows=0).collect()}
+    assert a == b
+    assert a["5"] == "und" and a["1"] == "en"
