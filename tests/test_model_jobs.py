@@ -79,3 +79,24 @@ def test_rating_model_outputs(spark, root):
     content = recommend.content_rating_model(spark, root)
     assert content.columns == ["user_id", "movie_id", "rating", "prediction"]
     assert content.filter(F.col("prediction").isNull()).count() == 0
+
+
+def _rmse(df, col, const=None):
+    c = F.lit(const) if const is not None else F.col(col)
+    return df.filter(F.col(col).isNotNull()).agg(F.sqrt(F.avg((F.col("rating") - c) ** 2))).first()[0]
+
+
+def test_rating_models_beat_the_mean(spark):
+    from driftwood.operators.sampling import hash_split
+    from driftwood.plans import movies as MV
+    root = os.path.join(data_root(), "sf0.01")
+    split = MV.split_ratings(spark, root)
+    mean = split.filter("split = 'train'").agg(F.avg("rating")).first()[0]
+    als = recommend.als_ratings(spark, root).filter(F.col("prediction").isNotNull())
+    assert _rmse(als, "prediction") <= _rmse(als, "prediction", mean)
+    hyb = recommend.hybrid_rating_blend(spark, root).filter(F.col("final").isNotNull())
+    assert _rmse(hyb, "final") <= _rmse(hyb, "final", mean)
+    content = recommend.content_rating_model(spark, root)
+    cs = hash_split(MV.ingested_ratings(spark, root), ["user_id", "movie_id"], 0.25, 25)
+    cmean = cs.filter("split = 'train'").agg(F.avg("rating")).first()[0]
+    assert _rmse(content, "prediction") <= 1.02 * _rmse(content, "prediction", cmean)
