@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.components import connected_components
@@ -133,11 +133,14 @@ def crossing(pairs: DataFrame, components: DataFrame) -> DataFrame:
 def remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs in one bucket but different components that may still be similar.
 
-    Two sets that are similar enough share one of their rarest shingles: of n
-    shingles ordered by rarity, the first n - ceil(percent * n) + 1. Only
-    documents of buckets with several components take part, and pairs are
-    formed within rare shingles, not within buckets. This finds every such
-    link, and passes over the many documents that have one common passage.
+    Two sets that are similar enough share one of their rarest shingles. With
+    similarity t and shingles in order of rarity, it is among the first
+    n - ceil(2 t n / (1 + t)) + 1 of the smaller set and the first
+    n - ceil(t n) + 1 of the larger one, and both sets have enough shingles
+    from there on to reach the overlap they need. Only documents of buckets with
+    several components take part, and pairs are formed within rare shingles,
+    not within buckets. This finds every such link, and passes over the many
+    documents that have one common passage.
     """
     labelled = buckets.join(components, buckets["doc"] == components["node"], "left").select(
         "bucket", "doc", F.coalesce("component", "doc").alias("component"))
@@ -150,15 +153,23 @@ def remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame,
     ordered = (items.join(spread, "shingle").groupBy("doc", "component", "n")
                .agg(F.array_sort(F.collect_list(F.struct("spread", "shingle", (F.col("low") != F.col("high")).alias("open"))))
                     .alias("items")))
-    rare = (ordered.select("doc", "component", "n", F.explode(F.slice(
-        "items", F.lit(1), F.col("n") - F.ceil(F.col("n") * F.lit(percent) / 100).cast("int") + 1)).alias("item"))
-        .filter("item.open").select("doc", "component", "n", F.col("item.shingle").alias("shingle")))
+
+
+    def first(share: int, parts: int) -> Column:
+        return F.col("n") - F.ceil(F.col("n") * F.lit(share) / parts).cast("int") + 1
+
+    rare = (ordered.select("doc", "component", "n", F.posexplode(F.slice("items", F.lit(1), first(percent, 100))))
+            .filter("col.open").select("doc", "component", "n", F.col("col.shingle").alias("shingle"),
+                                       (F.col("n") - F.col("pos")).alias("rest"), (F.col("pos") < first(2 * percent, 100 + percent)).alias("rarest")))
     rare = stored(rare, "rare-shingles")
-    one, two = rare.alias("one"), rare.alias("two")
-    close = F.least("one.n", "two.n") * 100 >= F.greatest("one.n", "two.n") * percent
-    return (one.join(two, F.col("one.shingle") == F.col("two.shingle"))
-            .filter((F.col("one.doc") < F.col("two.doc")) & (F.col("one.component") != F.col("two.component")) & close)
-            .select(F.col("one.doc").alias("a"), F.col("two.doc").alias("b")).distinct())
+    small, large = rare.filter("rarest").alias("small"), rare.alias("large")
+    return (small.join(large, (F.col("small.shingle") == F.col("large.shingle"))
+                       & (F.struct("small.n", "small.doc") < F.struct("large.n", "large.doc"))
+                       & (F.col("small.component") != F.col("large.component"))
+                       & (F.col("small.n") * 100 >= F.col("large.n") * percent)
+                       & (F.least("small.rest", "large.rest") * (100 + percent)
+                          >= (F.col("small.n") + F.col("large.n")) * percent))
+            .select(F.least("small.doc", "large.doc").alias("a"), F.greatest("small.doc", "large.doc").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -173,8 +184,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     other columns are ignored.
 
     Equal sets are folded into one document first. In each bucket documents
-    are compared with the smallest id there; whatever is not yet joined by
-    that is settled exactly by ``remaining_pairs``. So a large group costs
+    are compared with the one there that shares most buckets with others,
+    usually the source of the copies; whatever is not yet joined by that is
+    settled exactly by ``remaining_pairs``. So a large group costs
     about one comparison per member, and no link is lost.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -186,10 +198,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     single = filled.join(folded.filter("doc = first").select("doc"), "doc", "left_semi")
     bands = single.select("doc", F.explode("bands").alias("bucket")).distinct()
-    shared = bands.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low <> high")
-    buckets = stored(bands.join(shared.select("bucket", "low"), "bucket"), "buckets")
-    stars = stored(buckets.filter("doc <> low").groupBy(F.col("doc").alias("b"), F.col("low").alias("a"))
-                   .agg(F.count(F.lit(1)).alias("bands")), "candidates")
+    shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    buckets = stored(bands.join(shared, "bucket"), "buckets")
+    reach = buckets.groupBy("doc").agg(F.sum("members").alias("reach"))
+    centres = (buckets.join(reach, "doc").groupBy("bucket")
+               .agg(F.max(F.struct("reach", (-F.col("doc")).alias("doc"))).alias("centre")))
+    stars = stored(buckets.join(centres.select("bucket", (-F.col("centre.doc")).alias("a")), "bucket")
+                   .filter("doc <> a").groupBy(F.col("doc").alias("b"), "a").agg(F.count(F.lit(1)).alias("bands")), "candidates")
     wanted = stored(buckets.select("doc").distinct(), "candidate-documents")
     sets = stored(full_sets(texts.join(wanted, texts["doc"] == wanted["doc"], "left_semi"), size)
                   .dropDuplicates(["doc"]), "shingle-sets")
