@@ -136,9 +136,8 @@ class LineModel:
 def fit_line_model(features: list[np.ndarray], marks: list[int], rounds: int = 200, rate: float = 0.1) -> LineModel:
     """Maximise the conditional likelihood of marked line sequences by gradient steps.
 
-    Every line of a text carries the text's mark. Without any text all
-    weights are 0, and decoding calls every line boilerplate only if told so
-    by a feature, so nothing is rejected.
+    Every line of a text carries the text's mark. Without any text the model
+    calls every line content.
     """
     weights, steps = np.zeros(len(FEATURES)), np.zeros((2, 2))
     if not features:
@@ -199,7 +198,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, sample: int = 2000, key
 
 
 def judge_quality(docs: DataFrame, model: LineModel, key: str = "doc_id", text: str = "text",
-                  least_content: float = 0.5) -> DataFrame:
+                  least_content: float = 0.5, whole_rows: bool = False) -> DataFrame:
     """One row per input row: key, metrics, base_failed, content_share, boilerplate lines, kept.
 
     A text fails the plain rules with under 50 words, or if over half of its
@@ -207,22 +206,29 @@ def judge_quality(docs: DataFrame, model: LineModel, key: str = "doc_id", text:
     at least ``least_content`` of its word characters are in content lines.
     ``boilerplate_lines`` numbers the other lines from 0. Null text is empty
     text, which fails. Repeated rows are each judged; other columns are
-    ignored.
+    ignored. With ``whole_rows`` the kept rows of ``docs`` come back instead,
+    unchanged and in one pass.
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            metrics, line_text, features, chars = measure(block.column("text"))
+        name = text if whole_rows else "text"
+        for block in blocks(batches, name):
+            metrics, line_text, features, chars = measure(block.column(name))
             content = model.decode(features, line_text).astype(bool)
             total = np.bincount(line_text, weights=chars, minlength=block.num_rows)
             share = np.bincount(line_text, weights=chars * content, minlength=block.num_rows) / np.maximum(total, 1)
             failed = (metrics["n_words"] < 50) | (100 * metrics["n_repeat_words"] > 50 * metrics["n_words"])
             edges = np.searchsorted(line_text, np.arange(block.num_rows + 1))
+            if whole_rows:
+                yield block.filter(pa.array(~failed & (share >= least_content)))
+                continue
             junk = [np.flatnonzero(~content[a:b]) for a, b in zip(edges, edges[1:])]
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), *(pa.array(v, pa.int64()) for v in metrics.values()), pa.array(failed),
                  pa.array(share), pa.array(junk, pa.list_(pa.int32())), pa.array(~failed & (share >= least_content))],
                 names=["doc_id", *metrics, "base_failed", "content_share", "boilerplate_lines", "kept"])
 
+    if whole_rows:
+        return docs.mapInArrow(judge, docs.schema)
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     schema = (f"doc_id {dict(rows.dtypes)['doc_id']}, {METRICS}, base_failed boolean, content_share double, "
               "boilerplate_lines array<int>, kept boolean")
