@@ -29,10 +29,19 @@ BUCKET_BYTES = 2 << 20
 #: Text read before its segments are sent off.
 BLOCK = 8 << 20
 
-SEGMENTS = "bucket int, docs binary, starts binary, windows binary, content binary"
+SEGMENTS = "bucket int, docs binary, starts binary, windows binary, tags binary, content binary"
 COVERS = "doc long, start long, end long"
 
 
+def packed(values: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=3).compress(values.tobytes())
+
+
+def unpacked(rows: list[dict], column: str, kind: type) -> np.ndarray:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(unpack(r[column]) for r in rows), kind)
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as one number that sorts like them."""
     return np.ndarray(max(len(data) - 7, 0), dtype=">u8", buffer=data, strides=(1,))
@@ -107,9 +116,7 @@ def equal_windows(data: np.ndarray, window: np.ndarray, size: int) -> tuple[np.n
     chosen, group = np.arange(len(window)), np.zeros(len(window), dtype=np.int64)
     for depth in range(0, SHALLOW, 8):
         key = eight[window[chosen] + depth].astype(np.uint64)
-        order = np.argsort(key, kind="stable")
-        if depth:
-            order = order[np.argsort(group[order], kind="stable")]
+        order = np.lexsort((key, group)) if depth else np.argsort(key)
         chosen, group, key = chosen[order], group[order], key[order]
         fresh = np.append(True, (key[1:] != key[:-1]) | (group[1:] != group[:-1]))[:len(chosen)]
         group = np.cumsum(fresh) - 1
@@ -132,11 +139,18 @@ def equal_windows(data: np.ndarray, window: np.ndarray, size: int) -> tuple[np.n
     return chosen, classes
 
 
-def covered_runs(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, content: np.ndarray,
+def covered_runs(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, tags: np.ndarray, content: np.ndarray,
                  size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(doc, start, end) of byte runs whose strings a smaller document holds as well."""
+    """(doc, start, end) of byte runs whose strings a smaller document holds as well.
+
+    Segments whose anchor no other segment has, by its ``tags``, hold no
+    string of another one and are not sorted.
+    """
     lengths = windows + size - 1
     base = np.cumsum(lengths) - lengths
+    _, which, count = np.unique(tags, return_inverse=True, return_counts=True)
+    shared = count[which] > 1
+    docs, starts, windows, base = docs[shared], starts[shared], windows[shared], base[shared]
     segment = np.repeat(np.arange(len(docs)), windows)
     inner = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
     chosen, classes = equal_windows(content, base[segment] + inner, size)
@@ -162,7 +176,6 @@ def repeated_runs(docs: DataFrame, size: int = 50) -> DataFrame:
     buckets = total // BUCKET_BYTES + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
         for block in blocks(batches, "text", BLOCK):
             ids = block.column("doc").to_numpy()
             parts = []
@@ -195,26 +208,27 @@ def repeated_runs(docs: DataFrame, size: int = 50) -> DataFrame:
                 if not later[pick[0]]:
                     lengths = windows[pick] + size - 1
                     spread = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                    content = pack(data[np.repeat(at[pick], lengths) + spread].tobytes())
-                rows.append((int(bucket[pick[0]]), doc[pick].astype(np.int64).tobytes(), start[pick].astype(np.int64).tobytes(),
-                             windows[pick].astype(np.int64).tobytes(), content))
+                    content = packed(data[np.repeat(at[pick], lengths) + spread])
+                tags = (anchor[pick] & np.uint64(0xFFFFFF)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+                rows.append((int(bucket[pick[0]]), packed(doc[pick].astype(np.int64)), packed(start[pick].astype(np.int32)),
+                             packed(windows[pick].astype(np.uint8)), tags.tobytes(), content))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in range(1, 5))],
-                names=["bucket", "docs", "starts", "windows", "content"])
+                [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in range(1, 6))],
+                names=["bucket", "docs", "starts", "windows", "tags", "content"])
 
     def settle(table: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor().decompress
         rows = table.to_pylist()
         runs = []
         for known in (True, False):
             own = [r for r in rows if (r["content"] == b"") == known]
-            doc, start, windows = (np.concatenate([np.frombuffer(r[k], np.int64) for r in own] or [np.zeros(0, np.int64)])
-                                   for k in ("docs", "starts", "windows"))
+            doc, start, windows = (unpacked(own, name, kind).astype(np.int64) for name, kind in (
+                ("docs", np.int64), ("starts", np.int32), ("windows", np.uint8)))
             if known:
                 runs.append((doc, start, start + windows + size - 1))
             elif own:
-                content = np.frombuffer(b"".join(unpack(r["content"]) for r in own), np.uint8)
-                runs.append(covered_runs(doc, start, windows, content, size))
+                tags = np.frombuffer(b"".join(r["tags"] for r in own), np.uint8).reshape(-1, 3).astype(np.int64)
+                runs.append(covered_runs(doc, start, windows, tags @ np.array([1, 1 << 8, 1 << 16]),
+                                         unpacked(own, "content", np.uint8), size))
         return pa.table({name: pa.array(np.concatenate([r[k] for r in runs]), pa.int64())
                          for k, name in enumerate(("doc", "start", "end"))})
 
@@ -236,11 +250,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     runs = repeated_runs(rows.filter("doc IS NOT NULL"), size).groupBy("doc").agg(
         F.collect_list(F.struct("start", "end")).alias("runs"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
         for block in blocks(batches, "text"):
+            small = [pack(t.encode()) for t in block.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([block.column("doc"), pa.array(small, pa.binary())], names=["doc", "packed"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
             out = []
-            for doc, value, found in zip(*(block.column(c).to_pylist() for c in ("doc", "text", "runs"))):
-                raw, kept, at, removed, spans = value.encode(), [], 0, 0, 0
+            for doc, small, found in zip(*(batch.column(c).to_pylist() for c in ("doc", "packed", "runs"))):
+                raw, kept, at, removed, spans = unpack(small), [], 0, 0, 0
                 for run in sorted((r["start"], r["end"]) for r in found or []):
                     end = min(run[1], len(raw))
                     if end <= at:
@@ -255,7 +276,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(types)],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(runs, "doc", "left").select("doc", "text", "runs").mapInArrow(
+    texts = rows.mapInArrow(shrink, "doc long, packed binary")
+    return texts.join(runs, "doc", "left").select("doc", "packed", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
