@@ -83,7 +83,9 @@ def fit_languages(texts: list[str], languages: list[str], order: int = ORDER) ->
     codes = np.full(256, len(seen) + 1, dtype=np.int32)
     codes[seen] = np.arange(1, len(seen) + 1)
     width = len(seen) + 2
-    spoken = np.repeat(np.searchsorted(names, languages), np.diff(offsets)) if names else np.zeros(0, np.int64)
+    if not names:
+        return LanguageModel([], codes, [], np.zeros((0, 1, width), np.float32))
+    spoken = np.repeat(np.searchsorted(names, languages), np.diff(offsets))
     symbol, *before = contexts(data, offsets, codes, order)
 
     deeper, levels = [], [np.full((len(names), 1, width), 8.0)]

@@ -111,9 +111,11 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end"),
             s["value"].alias("value")))
 
-    known = F.flatten(F.array(*[
-        labelled(kind, F.filter(match_spans(body, pattern, group), lambda s, n=least: F.length(s["value"]) >= n))
-        for kind, pattern, group, least in FORMATS]))
+    def long_enough(spans: Column, least: int) -> Column:
+        return F.filter(spans, lambda s: F.length(s["value"]) >= least)
+
+    known = F.flatten(F.array(*[labelled(kind, long_enough(match_spans(body, pattern, group), least))
+                                for kind, pattern, group, least in FORMATS]))
     found = docs.select(F.col(key).alias(key), known.alias("known"),
                         labelled("entropy", random_strings(body)).alias("random"))
     added = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
