@@ -34,7 +34,8 @@ def fit_topics(docs: DataFrame, seed: int = 11):
     """Fit TF-IDF and a k-topic LDA model on ``docs``; returns (tfidf model, lda model)."""
     tf = tfidf_pipeline().fit(docs)
     vec = tf.transform(docs).cache()
-    lda = LDA(k=K_TOPICS, maxIter=LDA_ITER, featuresCol="tfidf", seed=seed, optimizer="online").fit(vec)
+    lda = LDA(k=K_TOPICS, maxIter=LDA_ITER, featuresCol="tfidf", seed=seed, optimizer="online",
+              subsamplingRate=1.0).fit(vec)
     vec.unpersist()
     return tf, lda
 
@@ -114,7 +115,10 @@ def tweet_topic_sentiment(spark: SparkSession, root: str, folds: int = 10, out:
         train.unpersist()
     featured.unpersist()
     split.unpersist()
-    return spark.createDataFrame(rows, "features string, auc double, best_max_iter int, n_train long, n_test long")
+    comparison = spark.createDataFrame(
+        rows, "features string, auc double, best_max_iter int, n_train long, n_test long")
+    comparison.coalesce(1).write.mode("overwrite").parquet(f"{base}/comparison")
+    return spark.read.parquet(f"{base}/comparison")
 
 
 def topic_tables(docs: DataFrame, tf_model, lda_model, key: str = "tweet_id") -> dict[str, DataFrame]:

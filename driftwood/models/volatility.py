@@ -94,13 +94,14 @@ PRESETS = {
 }
 
 
-def volatility_weighted_boosting(spark: SparkSession, root: str, max_trees: int = 40,
+def volatility_weighted_boosting(spark: SparkSession, root: str, first_trees: int = 40,
                                  out: str | None = None) -> DataFrame:
     """Boosted trees weighted by 1 / target^2, two presets, trees chosen on validation rows.
 
-    Each preset is fitted with ``max_trees`` trees; the validation error
-    after every tree picks the count, and the model is refitted with that
-    many trees (same seed) before scoring validation and test rows.
+    The validation error after every tree picks the count. Fitting starts
+    with ``first_trees`` trees and doubles them while the best one is among
+    the last fifth, so the error has passed its minimum. The model is
+    refitted with the chosen count (same seed) before scoring.
     """
     base = out or run_dir(spark, "volatility_boosting")
     table = feature_table(spark, root, f"{base}/features").filter(F.col("target") != 0)
@@ -126,11 +127,13 @@ def volatility_weighted_boosting(spark: SparkSession, root: str, max_trees: int
     for preset, cfg in PRESETS.items():
         cfg = dict(cfg)
         cfg["maxBins"] = max(cfg.get("maxBins", 32), n_stocks)
-        gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_trees, **cfg)
-        first = gbt.fit(train)
-        losses = first.evaluateEachIteration(valid, "squared")
-        n_trees = int(min(range(len(losses)), key=lambda i: losses[i])) + 1
-        model = gbt.copy().setMaxIter(n_trees).fit(train) if n_trees < max_trees else first
+        gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", **cfg)
+        trees, n_trees = first_trees // 2, first_trees
+        while 5 * n_trees > 4 * trees:
+            trees *= 2
+            losses = gbt.setMaxIter(trees).fit(train).evaluateEachIteration(valid, "squared")
+            n_trees = int(min(range(len(losses)), key=lambda i: losses[i])) + 1
+        model = gbt.setMaxIter(n_trees).fit(train)
         model.write().overwrite().save(f"{base}/models/preset_{preset}")
         rows.append((preset, rmspe(model.transform(valid)), rmspe(model.transform(test)), n_trees))
     for d in (test, train, valid):

@@ -94,11 +94,14 @@ def trade_ticks(trades: DataFrame) -> DataFrame:
     lp = safe_ln(F.col("price"))
     prev_price = F.lag("price").over(w)
     prev_sec = F.lag("seconds_in_bucket").over(w)
+    exact = F.col("price").cast("decimal(18,9)")
     return (d.withColumn("log_return", lp - F.lag(lp).over(w))
             .withColumn("prev_price", prev_price)
             .withColumn("new_second", prev_sec.isNull() | (prev_sec != F.col("seconds_in_bucket")))
             .withColumn("amount", F.col("price") * F.col("size").cast("double"))
             .withColumn("mean_price", F.avg("price").over(whole))
+            # exact: a rounded mean would put equal prices above or below it
+            .withColumn("from_mean", F.signum(exact * F.count("price").over(whole) - F.sum(exact).over(whole)))
             .withColumn("mean_size", F.avg("size").over(whole)))
 
 
@@ -134,8 +137,8 @@ def trade_bucket_features(trades: DataFrame, cutoffs=CUTOFFS) -> DataFrame:
     aggs += [
         F.coalesce(F.sum(F.when(step, F.try_divide(price - F.col("prev_price"), price) * F.lit(100.0) * size)),
                    F.lit(0.0)).alias("trade_tendency"),
-        F.count(F.when(price > F.col("mean_price"), 1)).cast("long").alias("trade_f_max"),
-        F.count(F.when(price < F.col("mean_price"), 1)).cast("long").alias("trade_f_min"),
+        F.count(F.when(F.col("from_mean") > 0, 1)).cast("long").alias("trade_f_max"),
+        F.count(F.when(F.col("from_mean") < 0, 1)).cast("long").alias("trade_f_min"),
         F.count(F.when(step & (price > F.col("prev_price")), 1)).cast("long").alias("trade_df_max"),
         F.count(F.when(step & (price < F.col("prev_price")), 1)).cast("long").alias("trade_df_min"),
         F.percentile(F.abs(price - F.col("mean_price")), F.lit(0.5)).alias("trade_abs_diff_p"),

@@ -59,7 +59,7 @@ def pages_to_corpus(pages: DataFrame, links: DataFrame, heading_tag: str = "h3",
     out = (speech.withColumn("_section", section)
            .filter(F.col("_section").isNotNull() & (close > 0))
            .withColumn("_heading", heading)
-           .filter(F.col("_heading").rlike(", [0-9]{4}$")))
+           .filter(F.col("_heading").rlike(r", [0-9]{4}\z")))
     result = out.select(
         "url", "fetched_at",
         F.substring(F.col("_heading"), -4, 4).cast("int").alias("year"),

@@ -191,6 +191,8 @@ tr AS (SELECT DISTINCT * FROM trades
     lag(price) OVER w AS prev_price,
     price * size AS amount,
     avg(price) OVER (PARTITION BY stock_id, time_id) AS mean_price,
+    CAST(price AS DECIMAL(18,9)) * count(price) OVER (PARTITION BY stock_id, time_id)
+      - sum(CAST(price AS DECIMAL(18,9))) OVER (PARTITION BY stock_id, time_id) AS from_mean,
     avg(size) OVER (PARTITION BY stock_id, time_id) AS mean_size
   FROM tr WINDOW w AS (PARTITION BY stock_id, time_id ORDER BY seconds_in_bucket)
 )"""
@@ -217,8 +219,8 @@ FROM tret GROUP BY stock_id, time_id"""
 TRADE_TENDENCY_TICKS_SQL = f"""WITH {_TRADES}
 SELECT stock_id, time_id,
   coalesce(sum(CASE WHEN prev_price IS NOT NULL THEN (price - prev_price) / price * 100 * size END), 0) AS trade_tendency,
-  count(CASE WHEN price > mean_price THEN 1 END) AS trade_f_max,
-  count(CASE WHEN price < mean_price THEN 1 END) AS trade_f_min,
+  count(CASE WHEN from_mean > 0 THEN 1 END) AS trade_f_max,
+  count(CASE WHEN from_mean < 0 THEN 1 END) AS trade_f_min,
   count(CASE WHEN price > prev_price THEN 1 END) AS trade_df_max,
   count(CASE WHEN price < prev_price THEN 1 END) AS trade_df_min
 FROM tret GROUP BY stock_id, time_id"""

@@ -1,33 +1,39 @@
 """Per-batch changelog tables for foreachBatch sinks.
 
-A micro-batch writes its rows to ``<table>/batch=<id>/attempt=<uuid>``. If
-the batch is replayed after a failure, the replay writes a new attempt
-and readers use exactly one attempt per batch, so nothing is counted
-twice and no earlier output has to be deleted.
+A micro-batch writes its rows to ``<table>/rows/batch=<id>/attempt=<uuid>``
+and then a mark of the same name under ``<table>/commits``. A batch replayed
+after a failure writes a new attempt. Readers use one marked attempt per
+batch, so partial writes are never read, nothing is counted twice, and no
+earlier output has to be deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append one micro-batch's rows as a fresh attempt of that batch."""
-    df.write.mode("append").parquet(f"{table}/batch={int(batch_id)}/attempt={uuid.uuid4().hex}")
+    """Write one micro-batch's rows as a fresh attempt, then mark it complete."""
+    attempt = f"batch={int(batch_id)}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(f"{table}/rows/{attempt}")
+    df.sparkSession.range(1).write.parquet(f"{table}/commits/{attempt}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batches of a changelog table, one attempt per batch."""
+    """All batches of a changelog table, one complete attempt per batch; empty before the first."""
     full = f"{schema}, batch long, attempt string"
     try:
-        rows = spark.read.schema(full).parquet(table)
-    except Exception:
+        marks = spark.read.schema("id long, batch long, attempt string").parquet(f"{table}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
-    first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, on=["batch", "attempt"], how="left_semi")
+    first = marks.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return spark.read.schema(full).parquet(f"{table}/rows").join(first, on=["batch", "attempt"], how="left_semi")
 
 
 def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -68,7 +68,7 @@ def test_volatility_leaderboards(spark, root):
     reg = volatility.volatility_regression(spark, root, models=["linear", "tree"])
     assert reg.columns == ["model", "rmse", "mae", "r2", "best_params", "n_train", "n_test", "n_skipped"]
     assert {r["model"] for r in reg.collect()} == {"linear", "tree"}
-    boost = volatility.volatility_weighted_boosting(spark, root, max_trees=5)
+    boost = volatility.volatility_weighted_boosting(spark, root, first_trees=5)
     assert boost.columns == ["preset", "rmspe_valid", "rmspe_test", "n_trees"]
     assert all(1 <= r["n_trees"] <= 5 for r in boost.collect())
 
