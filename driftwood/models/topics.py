@@ -117,7 +117,7 @@ def tweet_topic_sentiment(spark: SparkSession, root: str, folds: int = 10, out:
     split.unpersist()
     comparison = spark.createDataFrame(
         rows, "features string, auc double, best_max_iter int, n_train long, n_test long")
-    comparison.coalesce(1).write.mode("overwrite").parquet(f"{base}/comparison")
+    comparison.coalesce(1).write.parquet(f"{base}/comparison")
     return spark.read.parquet(f"{base}/comparison")
 
 
