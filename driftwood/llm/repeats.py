@@ -23,7 +23,7 @@ from driftwood.llm.textblocks import blocks, mix, prefix_hash, slice_hash, utf8
 
 ANCHOR = 12
 #: Bytes compared by the multikey sort, eight at a time.
-SHALLOW = 24
+SHALLOW = 40
 #: Text bytes whose strings one task sorts at a time.
 BUCKET_BYTES = 2 << 20
 #: Text read before its segments are sent off.
@@ -113,10 +113,16 @@ def blind_trie(strings: list[bytes]) -> list[list[int]]:
 def equal_windows(data: np.ndarray, window: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows that equal another one, and the number of their class, in suffix order."""
     eight = words_at(np.append(data, np.zeros(8, np.uint8)))
+    shallow = min(SHALLOW, size) // 8 * 8
     chosen, group = np.arange(len(window)), np.zeros(len(window), dtype=np.int64)
-    for depth in range(0, SHALLOW, 8):
+    for depth in range(0, shallow, 8):
         key = eight[window[chosen] + depth].astype(np.uint64)
-        order = np.lexsort((key, group)) if depth else np.argsort(key)
+        order = np.argsort(key)
+        if depth:
+            # the key's rank fits below the group's number, so one more plain sort orders by both
+            rank = np.empty(len(key), dtype=np.int64)
+            rank[order] = np.cumsum(np.append(False, np.diff(key[order]) != 0)[:len(key)])
+            order = np.argsort((group << 32) | rank)
         chosen, group, key = chosen[order], group[order], key[order]
         fresh = np.append(True, (key[1:] != key[:-1]) | (group[1:] != group[:-1]))[:len(chosen)]
         group = np.cumsum(fresh) - 1
@@ -124,19 +130,30 @@ def equal_windows(data: np.ndarray, window: np.ndarray, size: int) -> tuple[np.n
         chosen, group = chosen[several], group[several]
     if len(chosen) == 0:
         return chosen, group
-    # most deep groups are true repeats: compare each member with its group's first
+    # most deep groups are true repeats: only members unlike their group's first need a trie
     first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     members = np.diff(np.append(first, len(group)))
     leader = np.repeat(chosen[first], members)
     same = np.ones(len(chosen), dtype=bool)
-    for depth in [*range(SHALLOW, size - 8, 8), size - 8]:
+    for depth in [*range(shallow, size - 8, 8), size - 8]:
         same &= eight[window[chosen] + depth] == eight[window[leader] + depth]
     classes = group * len(group)
-    for a, n in zip(first[~np.logical_and.reduceat(same, first)], members[~np.logical_and.reduceat(same, first)]):
-        strings = [data[w:w + size].tobytes() for w in window[chosen[a:a + n]]]
-        for rank, equal in enumerate(blind_trie(strings)):
-            classes[a + np.array(equal)] += rank
-    return chosen, classes
+    if same.all():
+        return chosen, classes
+    leads = np.zeros(len(chosen), dtype=bool)
+    leads[first] = ~np.logical_and.reduceat(same, first)
+    open_ = np.flatnonzero(leads | ~same)
+    rest = size - shallow
+    tails = np.lib.stride_tricks.sliding_window_view(data, rest)[window[chosen[open_]] + shallow].tobytes()
+    cuts = [*np.flatnonzero(leads[open_]).tolist(), len(open_)]
+    ranks = [0] * len(open_)
+    for a, b in zip(cuts, cuts[1:]):
+        for rank, equal in enumerate(blind_trie([tails[i * rest:(i + 1) * rest] for i in range(a, b)])):
+            for i in equal:
+                ranks[a + i] = rank
+    place = np.zeros(len(chosen), dtype=np.int64)
+    place[open_] = ranks
+    return chosen, classes + np.where(same, np.repeat(place[first], members), place)
 
 
 def covered_runs(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, tags: np.ndarray, content: np.ndarray,
