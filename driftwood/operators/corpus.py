@@ -58,24 +58,23 @@ def sentences(texts: DataFrame) -> DataFrame:
             .filter(F.col("sentence") != ""))
 
 
-def sentence_word_counts(sents: DataFrame) -> DataFrame:
-    """Occurrences n of each content word in each sentence: (path, pos, word, n)."""
-    return (sents.select("path", "pos", F.explode(content_tokens("sentence")).alias("word"))
-            .groupBy("path", "pos", "word").agg(F.count(F.lit(1)).alias("n")))
-
-
 def sentence_bags(sents: DataFrame) -> DataFrame:
     """Per sentence: its distinct content words with counts, sorted, and token totals.
 
     ``z`` is the sorted array of (words, counts) structs, ``t`` the token
     count and ``q`` the sum of squared counts, so the sentence holds
-    (t^2 - q) / 2 weighted pairs. A sentence's words came from one row, so
-    gathering them back into one row adds no group larger than its input.
+    (t^2 - q) / 2 weighted pairs. Equal words lie side by side once a
+    sentence's tokens are sorted, so they are counted in place, without a shuffle.
     """
-    sw = sentence_word_counts(sents)
-    return sw.groupBy("path", "pos").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("word").alias("words"), F.col("n").alias("counts")))).alias("z"),
-        F.sum("n").alias("t"), F.sum(F.col("n") * F.col("n")).alias("q"))
+    tokens = sents.select("path", "pos", F.array_sort(content_tokens("sentence")).alias("s")).filter(F.size("s") > 0)
+    firsts = F.filter(F.sequence(F.lit(0), F.size("s") - 1),
+                      lambda i: (i == 0) | (F.get("s", i) != F.get("s", i - 1)))
+    runs = tokens.withColumn("at", firsts)
+    z = F.transform("at", lambda i, k: F.struct(
+        F.get("s", i).alias("words"),
+        (F.coalesce(F.get("at", k + 1), F.size("s")) - i).cast("long").alias("counts")))
+    return runs.select("path", "pos", z.alias("z"), F.size("s").cast("long").alias("t")).withColumn(
+        "q", F.aggregate("z", F.lit(0).cast("long"), lambda total, w: total + w["counts"] * w["counts"]))
 
 
 def token_marginals(bags: DataFrame) -> DataFrame:
@@ -130,9 +129,8 @@ def pair_counts(bags: DataFrame, min_count: int = 5, block_size: int = 256) -> D
                       F.slice("z", F.col("_bi") * block_size + 1, block_size).alias("za"),
                       F.slice("z", F.col("_bj") * block_size + 1, block_size).alias("zb"))
               .repartition("path", "pos", "_bi", "_bj"))
-    same = _pairs_within(blocks.filter(F.col("_bi") == F.col("_bj")).select(F.col("za").alias("z")), "z")
-    cross = _pairs_across(blocks.filter(F.col("_bi") < F.col("_bj")), "za", "zb")
-    pairs = small.unionByName(same).unionByName(cross)
+    large = _pairs_across(blocks, "za", "zb").filter(F.col("left") < F.col("right"))
+    pairs = small.unionByName(large)
     return (pairs.groupBy("left", "right").agg(F.sum("w").alias("pair_count"))
             .filter(F.col("pair_count") > min_count))
 

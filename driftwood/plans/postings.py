@@ -11,7 +11,7 @@ from driftwood.operators import quality
 from driftwood.operators.sampling import hash_split, undersample
 from driftwood.plans.sqlparts import finish_sql, chain_sql
 from driftwood.runtime import run_dir
-from driftwood.sources.files import write_table
+from driftwood.sources.files import read_partitioned, write_table
 from driftwood.sources.tables import POSTING_COLUMNS, read_table
 
 FLAGS = ["telecommuting", "has_company_logo", "has_questions", "fraudulent"]
@@ -35,8 +35,8 @@ def posting_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
     base = out or run_dir(spark, "posting_ingest")
     write_table(raw.withColumn("reason", reason).filter(F.col("reason").isNotNull()), f"{base}/quarantine")
     valid = quality.filter_domain(raw, FLAG_DOMAIN).dropDuplicates(["job_id"])
-    write_table(valid, f"{base}/postings")
-    return valid.select(*POSTING_COLUMNS)
+    path = write_table(valid, f"{base}/postings")
+    return read_partitioned(spark, path, valid.schema).select(*POSTING_COLUMNS)
 
 
 def posting_missing_profile(spark: SparkSession, root: str) -> DataFrame:

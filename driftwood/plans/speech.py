@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from driftwood.operators import corpus, pages
 from driftwood.plans.sqlparts import CLEAN_SENTENCES_SQL, CLEAN_WORDS_SQL, STOP_LIST_SQL, YEAR_SQL, tokens_sql
-from driftwood.runtime import run_dir
-from driftwood.sources.files import write_partitioned, write_table
+from driftwood.runtime import materialize, run_dir
+from driftwood.sources.files import read_partitioned, write_partitioned, write_table
 from driftwood.sources.tables import read_table
 
 LIST_START, LIST_END = '<ul class="speech-list">', "</ul>"
@@ -34,8 +34,8 @@ def speech_pages_to_corpus(spark: SparkSession, root: str, out: str | None = Non
     p = pages.latest_fetch(read_table(spark, root, "speech_pages"))
     links = pages.extract_links(p.filter(F.col("url").contains("/index-")), LIST_START, LIST_END)
     result = pages.pages_to_corpus(p, links)
-    write_partitioned(result, out or run_dir(spark, "speech_corpus"), ["year"])
-    return result
+    path = write_partitioned(result, out or run_dir(spark, "speech_corpus"), ["year"])
+    return read_partitioned(spark, path, result.schema).select(result.columns)
 
 
 SPEECH_SECTIONS_SQL = """
@@ -106,9 +106,10 @@ def speech_corpus_clean(spark: SparkSession, root: str, out: str | None = None)
     and undated files are set aside in a quarantine folder."""
     c = _corpus(spark, root)
     base = out or run_dir(spark, "speech_clean")
-    write_partitioned(c.filter(F.col("year").isNotNull()), f"{base}/corpus", ["year"])
-    write_table(c.filter(F.col("year").isNull()), f"{base}/quarantine")
-    return c
+    dated = write_partitioned(c.filter(F.col("year").isNotNull()), f"{base}/corpus", ["year"])
+    undated = write_table(c.filter(F.col("year").isNull()), f"{base}/quarantine")
+    parts = [read_partitioned(spark, path, c.schema).select(c.columns) for path in (dated, undated)]
+    return parts[0].unionByName(parts[1])
 
 
 def word_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -124,12 +125,14 @@ def word_period_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def word_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Words whose count in the year after a period's gap beats mean + 2 sd."""
-    counts = corpus.word_counts(_corpus(spark, root))
+    # read for the baselines and for the comparison years; the corpus is tokenised once
+    counts = materialize(corpus.word_counts(_corpus(spark, root)))
     return corpus.word_spikes(corpus.period_stats(counts), counts)
 
 
 def _sentence_words(spark: SparkSession, root: str) -> DataFrame:
-    return corpus.sentence_bags(corpus.sentences(read_table(spark, root, "speech_texts")))
+    """Word counts of every sentence, tokenised once for all that is counted from them."""
+    return materialize(corpus.sentence_bags(corpus.sentences(read_table(spark, root, "speech_texts"))))
 
 
 def speech_sentences(spark: SparkSession, root: str) -> DataFrame:

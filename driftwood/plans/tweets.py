@@ -9,7 +9,7 @@ from driftwood.functions.text import clean_tweet, remove_stop_words, split_token
 from driftwood.operators import annotate, quality, textfeatures
 from driftwood.plans.sqlparts import STOP_LIST_SQL
 from driftwood.runtime import run_dir
-from driftwood.sources.files import write_table
+from driftwood.sources.files import read_partitioned, write_table
 from driftwood.sources.tables import SCHEMAS, read_table
 
 TWEET_COLUMNS = [f.name for f in SCHEMAS["tweets"].fields]
@@ -26,8 +26,8 @@ def tweet_ingest(spark: SparkSession, root: str, out: str | None = None) -> Data
     base = out or run_dir(spark, "tweet_ingest")
     write_table(quality.missing_profile(raw, nan=True, value_col="missing_fraction"), f"{base}/missing_profile")
     complete = quality.drop_incomplete(raw).dropDuplicates(["tweet_id"])
-    write_table(complete, f"{base}/tweets")
-    return complete.select(*TWEET_COLUMNS)
+    path = write_table(complete, f"{base}/tweets")
+    return read_partitioned(spark, path, complete.schema).select(*TWEET_COLUMNS)
 
 
 def tweet_missing_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -54,10 +54,13 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
                       sort_within: list[str] | None = None) -> str:
     """Write a table partitioned by ``by`` so one key can be read alone.
 
-    Rows are sorted by the partition columns inside each task, so a task
-    writes one file per key in turn instead of holding a writer per key.
+    Rows of one key are brought together first, so the number of files
+    follows the size of the data, not the number of tasks times keys. Spark
+    splits the tasks of keys that are larger than others. Rows are sorted by
+    the partition columns inside each task, so a task writes one file per key
+    in turn instead of holding a writer per key.
     """
-    out = df.sortWithinPartitions(*(by + (sort_within or [])))
+    out = df.hint("rebalance", *[F.col(c) for c in by]).sortWithinPartitions(*(by + (sort_within or [])))
     out.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
     return path
 
