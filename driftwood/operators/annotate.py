@@ -5,16 +5,18 @@
 * Language: character-trigram naive Bayes with add-one smoothing, one
   profile per language learned from labelled sample sentences.
 
-Small lookups are applied in place (a literal map or a broadcast join); a
-lookup over the size bound takes the shuffle-join path instead.
+Lookups are joined as tables, so Spark broadcasts small ones and shuffles
+large ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.runtime import bounded_collect, materialize, small_map
+from driftwood.runtime import bounded_collect, materialize
 
 NEGATORS = ["not", "no"]
 UNDETERMINED = "und"
@@ -26,27 +28,18 @@ def _words_with_prev(words: Column) -> Column:
         w.alias("w"), F.when(i > 0, F.get(words, i - 1)).alias("prev")))
 
 
-def sentiment_scores(docs: DataFrame, words: str, lexicon: DataFrame, key: str,
-                     max_inline: int = 100000) -> DataFrame:
+def sentiment_scores(docs: DataFrame, words: str, lexicon: DataFrame, key: str) -> DataFrame:
     """Add ``score`` (mean signed polarity, 0 without matches) and ``sentiment``.
 
     sentiment is 1 for a positive score, 0 for zero and 2 for negative.
+    ``key`` identifies a document.
     """
-    lex = small_map(lexicon, "word", "polarity", max_inline)
-    if lex is not None:
-        vals = F.transform(_words_with_prev(F.col(words)), lambda p: F.try_element_at(lex, p["w"]).cast("double")
-                           * F.when(p["prev"].isin(NEGATORS), F.lit(-1.0)).otherwise(F.lit(1.0)))
-        matched = F.filter(vals, lambda v: v.isNotNull())
-        total = F.aggregate(matched, F.lit(0.0), lambda a, v: a + v)
-        score = F.when(F.size(matched) > 0, total / F.size(matched)).otherwise(F.lit(0.0))
-        scored = docs.withColumn("score", score)
-    else:
-        pairs = docs.select(key, F.explode(_words_with_prev(F.col(words))).alias("_p"))
-        hits = (pairs.join(lexicon.withColumnRenamed("word", "_w"), F.col("_p.w") == F.col("_w"))
-                .select(key, (F.col("polarity").cast("double") *
-                              F.when(F.col("_p.prev").isin(NEGATORS), -1.0).otherwise(1.0)).alias("_v"))
-                .groupBy(key).agg(F.avg("_v").alias("score")))
-        scored = docs.join(hits, on=key, how="left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    pairs = docs.select(key, F.explode(_words_with_prev(F.col(words))).alias("_p"))
+    hits = (pairs.join(lexicon.withColumnRenamed("word", "_w"), F.col("_p.w") == F.col("_w"))
+            .select(key, (F.col("polarity").cast("double") *
+                          F.when(F.col("_p.prev").isin(NEGATORS), -1.0).otherwise(1.0)).alias("_v"))
+            .groupBy(key).agg(F.avg("_v").alias("score")))
+    scored = docs.join(hits, on=key, how="left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     s = F.col("score")
     return scored.withColumn("sentiment", F.when(s > 0, 1).when(s < 0, 2).otherwise(0).cast("int"))
 
@@ -61,22 +54,24 @@ def trigrams(text: Column) -> Column:
 def language_profiles(samples: DataFrame, text: str = "text", lang: str = "lang") -> tuple[DataFrame, dict]:
     """Trigram log-counts per language and each language's log normaliser.
 
-    Returns a (trigram, lang, lc = ln(c + 1)) table and {lang: ln(N_lang + V)}.
-    The normalisers are one number per language, so they are collected.
+    Returns a table with one row per trigram and a column ln(c + 1) for each
+    language (``_l0``, ``_l1``, ... in order of code, null if never seen), and
+    {lang: ln(N_lang + V)}. The normalisers are one number per language, so
+    they are collected.
     """
     grams = samples.select(F.col(lang).alias("lang"), F.explode(trigrams(F.lower(F.col(text)))).alias("trigram"))
-    # the profile (one row per language and trigram) is read four times; write it once
+    # read for the trigram total, the language totals and the profile; write it once
     counts = materialize(grams.groupBy("lang", "trigram").agg(F.count(F.lit(1)).alias("c")))
     stats = counts.agg(F.countDistinct("trigram").alias("v")).first()
     v = int(stats["v"] or 0)
     totals = bounded_collect(counts.groupBy("lang").agg(F.sum("c").alias("n")), 10000, "language list")
-    norms = {r["lang"]: float(__import__("math").log(r["n"] + v)) for r in totals}
-    prof = counts.select("trigram", "lang", F.log(F.col("c") + F.lit(1.0)).alias("lc"))
-    return prof, norms
+    norms = {r["lang"]: float(math.log(r["n"] + v)) for r in totals}
+    seen = [F.max(F.when(F.col("lang") == lang, F.log(F.col("c") + F.lit(1.0)))).alias(f"_l{i}")
+            for i, lang in enumerate(sorted(norms))]
+    return counts.groupBy("trigram").agg(F.count(F.lit(1)).alias("_n"), *seen).drop("_n"), norms
 
 
-def detect_language(docs: DataFrame, text: str, key: str, samples: DataFrame,
-                    max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def detect_language(docs: DataFrame, text: str, key: str, samples: DataFrame) -> DataFrame:
     """(key, lang): the language whose trigram profile scores the text highest.
 
     Score = sum over the text's trigrams of ln((c + 1) / (N + V)). Trigrams
@@ -88,16 +83,13 @@ def detect_language(docs: DataFrame, text: str, key: str, samples: DataFrame,
     prof, norms = language_profiles(samples)
     langs = sorted(norms)
     low = F.lower(F.col(text))
-    n_prof = prof.count()
-    prof_side = F.broadcast(prof) if n_prof <= max_broadcast_rows else prof
     # explode_outer keeps texts without trigrams, so every text reaches the
     # aggregate and no join back to the documents is needed
     grams = docs.select(key, F.greatest(F.length(low) - 2, F.lit(0)).alias("_t"),
                         F.explode_outer(trigrams(low)).alias("trigram"))
-    scored = (grams.join(prof_side, on="trigram", how="left")
+    scored = (grams.join(prof, on="trigram", how="left")
               .groupBy(key).agg(F.max("_t").alias("_t"),
-                                *[F.sum(F.when(F.col("lang") == l, F.col("lc"))).alias(f"_s{i}")
-                                  for i, l in enumerate(langs)]))
+                                *[F.sum(f"_l{i}").alias(f"_s{i}") for i in range(len(langs))]))
     if not langs:
         return scored.select(key, F.lit(UNDETERMINED).alias("lang"))
     cands = [F.struct((F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) - F.col("_t") * F.lit(norms[l])).alias("s"),

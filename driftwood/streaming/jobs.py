@@ -47,23 +47,29 @@ HOURLY_SCHEMA = "hour_start timestamp, sentiment int, n long"
 
 def hourly_sentiment_stream(spark: SparkSession, source: str, lexicon: DataFrame, out: str,
                             max_files: int = 1, available_now: bool = True):
-    """Tweets per creation hour and sentiment, repeats dropped, lateness bounded to 3 days."""
+    """Tweets per creation hour and sentiment, repeats dropped, lateness bounded to 3 days.
+
+    The stream's state is only the recent tweet ids. Each batch is scored
+    and counted by itself, and readers add up the batches.
+    """
     t = _source(spark, "tweets", source, max_files).filter(F.col("tweet").isNotNull())
     t = t.withWatermark("created_at", LATENESS).dropDuplicatesWithinWatermark(["tweet_id"])
     words = t.select("tweet_id", "created_at", split_tokens(clean_tweet("tweet")).alias("words"))
-    scored = annotate.sentiment_scores(words, "words", lexicon, "tweet_id")
-    counts = (scored.groupBy(F.window("created_at", "1 hour").alias("w"), "sentiment")
-              .agg(F.count(F.lit(1)).alias("n")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.col("w.start").alias("hour_start"), "sentiment", "n"),
-                    f"{out}/hourly_changes", batch_id)
-    return _start(counts, out, sink, "update", available_now)
+        batch.persist()  # scoring reads it twice, and the state must be updated once
+        scored = annotate.sentiment_scores(batch, "words", lexicon, "tweet_id")
+        counts = (scored.groupBy(F.window("created_at", "1 hour").alias("w"), "sentiment")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        write_batch(counts.select(F.col("w.start").alias("hour_start"), "sentiment", "n"),
+                    f"{out}/hourly_counts", batch_id)
+        batch.unpersist()
+    return _start(words, out, sink, "append", available_now)
 
 
 def read_hourly_sentiment(spark: SparkSession, out: str) -> DataFrame:
-    changes = read_batches(spark, f"{out}/hourly_changes", HOURLY_SCHEMA)
-    return latest_by_key(changes, ["hour_start", "sentiment"]).select("hour_start", "sentiment", "n")
+    counts = read_batches(spark, f"{out}/hourly_counts", HOURLY_SCHEMA)
+    return counts.groupBy("hour_start", "sentiment").agg(F.sum("n").alias("n"))
 
 
 # ---------------------------------------------------------------- trades

@@ -201,22 +201,23 @@ def test_same_year_speeches_keep_options(spark):
     assert [(r["title"], r["year"], r["body"]) for r in last] == [("B", 2012, "text")]
 
 
-def test_sentiment_join_path_equals_inline_path(spark):
+def test_sentiment_is_the_same_with_a_large_lexicon(spark):
     from driftwood.operators import annotate
     lex = spark.createDataFrame([("good", 2), ("bad", -3), ("love", 3)], "word string, polarity int")
     docs = spark.createDataFrame(
         [("a", ["this", "is", "good"]), ("b", ["not", "good"]), ("c", ["no", "bad", "love"]), ("d", []),
          ("e", ["plain", "words"])], "tweet_id string, words array<string>")
+    large = lex.union(spark.range(150000).selectExpr("concat('word', id) AS word", "1 AS polarity"))
     inline = {r["tweet_id"]: (r["score"], r["sentiment"]) for r in
               annotate.sentiment_scores(docs, "words", lex, "tweet_id").collect()}
     joined = {r["tweet_id"]: (r["score"], r["sentiment"]) for r in
-              annotate.sentiment_scores(docs, "words", lex, "tweet_id", max_inline=1).collect()}
+              annotate.sentiment_scores(docs, "words", large, "tweet_id").collect()}
     assert inline == joined
     assert inline["a"] == (2.0, 1) and inline["b"] == (-2.0, 2) and inline["d"] == (0.0, 0)
     assert inline["c"] == pytest.approx((3.0, 1)) and inline["e"] == (0.0, 0)
 
 
-def test_language_join_path_equals_broadcast_path(spark, sf001):
+def test_language_is_the_same_with_and_without_broadcast(spark, sf001):
     from driftwood.operators import annotate
     from driftwood.sources.tables import read_table
     # made-up sentences for the test, one per language
@@ -225,7 +226,11 @@ def test_language_join_path_equals_broadcast_path(spark, sf001):
                                   ("5", "ok")], "tweet_id string, tweet string")
     samples = read_table(spark, sf001, "language_samples")
     a = {r["tweet_id"]: r["lang"] for r in annotate.detect_language(docs, "tweet", "tweet_id", samples).collect()}
-    b = {r["tweet_id"]: r["lang"] for r in
-         annotate.detect_language(docs, "tweet", "tweet_id", samples, max_broadcast_rows=0).collect()}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = {r["tweet_id"]: r["lang"] for r in annotate.detect_language(docs, "tweet", "tweet_id", samples).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert a == b
     assert a["5"] == "und" and a["1"] == "en"
