@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
@@ -106,14 +106,13 @@ def volatility_weighted_boosting(spark: SparkSession, root: str, max_trees: int
     table = feature_table(spark, root, f"{base}/features").filter(F.col("target") != 0)
     table = table.withColumn("weight", F.lit(1.0) / (F.col("target") * F.col("target")))
     indexer = StringIndexer(inputCol="stock_id", outputCol="stock_idx", handleInvalid="keep").fit(table)
-    n_stocks = len(indexer.labels) + 1
-    feats = ["stock_idx"] + feature_columns(table, ID_COLUMNS + ["stock_id", "weight"])
+    # one column per stock, so that trees need no bin for each
+    encoder = OneHotEncoder(inputCol="stock_idx", outputCol="stock", dropLast=False)
+    feats = ["stock"] + feature_columns(table, ID_COLUMNS + ["stock_id", "weight"])
     # trees need every value; a far-away sentinel lets a split isolate missing features
     table = table.fillna(MISSING_SENTINEL, subset=feats[1:])
     indexed = indexer.transform(table)
-    if table.count() < 2 * n_stocks:
-        # too few rows for one bin per stock: treat the stock index as ordered
-        indexed = indexed.withColumn("stock_idx", F.col("stock_idx").alias("stock_idx", metadata={}))
+    indexed = encoder.fit(indexed).transform(indexed)
     data = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(indexed)
     data = data.select(*KEYS, F.col("target").alias("label"), "weight", "features")
     parts = hash_split(data, KEYS, 0.3, seed=1)
@@ -124,8 +123,6 @@ def volatility_weighted_boosting(spark: SparkSession, root: str, max_trees: int
     valid = tv.filter(F.col("part") == "valid").drop("part").cache()
     rows = []
     for preset, cfg in PRESETS.items():
-        cfg = dict(cfg)
-        cfg["maxBins"] = max(cfg.get("maxBins", 32), n_stocks)
         gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_trees, **cfg)
         first = gbt.fit(train)
         losses = first.evaluateEachIteration(valid, "squared")

@@ -19,12 +19,14 @@ def tf_idf(docs: DataFrame, key: str, tokens: str) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) per (document, term); N counts every document.
 
     The (key, tokens) table is checkpointed once, so counting N and building
-    the term tables do not each rerun the upstream annotation.
+    the term tables do not each rerun the upstream annotation. The document
+    frequencies are written before the join: Spark then knows their size and
+    can split a term that most documents hold.
     """
     docs = materialize(docs.select(key, tokens))
     n_docs = docs.count()
     tf = term_frequencies(docs, key, tokens)
-    df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df_ = materialize(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + F.lit(1.0)))
     return tf.join(df_, on="term", how="inner").select(key, "term", "tf", "df", (F.col("tf") * idf).alias("tfidf"))
 
