@@ -47,3 +47,10 @@ def test_partitioned_roundtrip_prunes_partitions(spark, tmp_path, sf001):
     assert "PartitionFilters: [isnotnull(stock_id" in plan
     assert one.count() == ticks.filter(F.col("stock_id") == 0).count()
     assert back.count() == ticks.count()
+
+
+def test_partitioned_table_has_one_file_per_small_key(spark, tmp_path):
+    df = spark.range(4000).selectExpr("id % 5 AS k", "id").repartition(16)
+    path = files.write_partitioned(df, str(tmp_path / "table"), ["k"])
+    assert len(list((tmp_path / "table").glob("k=*/*.parquet"))) == 5
+    assert files.read_partitioned(spark, path).count() == 4000
