@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.storage import stored
@@ -33,6 +33,10 @@ _SIGNS[:, 0] = 0
 #: Texts walked side by side.
 BLOCK = 12 << 20
 
+#: Fingerprints compared with each other at once, and the 64-bit words of one.
+MEMBERS = 2048
+WORDS = ["w0", "w1", "w2", "w3"]
+
 
 def character_codes(text: str) -> np.ndarray:
     """Characters folded to 1..255."""
@@ -154,37 +158,90 @@ def fingerprint_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "te
     return walked.filter("place IS NULL").union(last.join(first, "part").mapInArrow(join_up, ROWS)).drop("text", "place", "part")
 
 
+def smallest_alike(ids: np.ndarray, prints: np.ndarray, others: np.ndarray, other_prints: np.ndarray, unequal: int) -> np.ndarray:
+    """For each id the smallest of ``others`` before it with at most ``unequal`` unequal bits, or the id itself.
+
+    Both lists of ids ascend; fingerprints are rows of four 64-bit words.
+    """
+    found = ids.copy()
+    for lo in range(0, len(ids), 64):
+        rows = prints[lo:lo + 64]
+        before = int(np.searchsorted(others, ids[lo:lo + 64][-1]))
+        for start in range(0, before, MEMBERS):
+            words = other_prints[start:min(start + MEMBERS, before)]
+            # most pairs differ too much in the first half already
+            half = np.bitwise_count(rows[:, :1] ^ words[:, 0]) + np.bitwise_count(rows[:, 1:2] ^ words[:, 1])
+            one, two = np.nonzero(half <= unequal)
+            rest = np.bitwise_count(rows[one, 2] ^ words[two, 2]) + np.bitwise_count(rows[one, 3] ^ words[two, 3])
+            near = half[one, two].astype(int) + rest <= unequal
+            np.minimum.at(found, lo + one[near], others[start + two[near]])
+    return found
+
+
 def alike(prints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.75,
           bands: int = 24, sampled: int = 14) -> DataFrame:
     """(key, copy_of): the smallest id of a document whose fingerprint is at least ``least`` alike.
 
     Bands of ``sampled`` random bits bring similar fingerprints together. In
-    each bucket a document is compared with the smallest id there, on all
-    bits. A document that is like no earlier one names itself.
+    each bucket a document is compared with the smallest id there, which
+    settles most members of a large group of copies at one comparison each.
+    Every other member is compared with all smaller ids of the bucket, on all
+    bits. Large buckets are cut into parts that are compared by different
+    tasks. A document that is like no earlier one names itself.
     """
+    unequal = int(np.arccos(least) / np.pi * BITS + 1e-9)
+    equal = stored(prints.filter(F.col(key).isNotNull()).groupBy(F.col(fingerprint).alias("print"))
+                   .agg(F.min(F.col(key).cast("long")).alias("first")).select("first", "print"), "distinct-fingerprints")
     rng = np.random.default_rng(7)
     chosen = np.stack([rng.choice(BITS, sampled, replace=False) for _ in range(bands)])
     weights = 1 << np.arange(sampled, dtype=np.int64)
 
     def sample_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw = bytes.fromhex("".join(batch.column("print").to_pylist()))
-            bits = np.unpackbits(np.frombuffer(raw, np.uint8).reshape(batch.num_rows, -1), axis=1)
-            keys = bits[:, chosen] @ weights * bands + np.arange(bands)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))],
-                                             names=["first", "print", "keys"])
-
-    equal = (prints.filter(F.col(key).isNotNull()).groupBy(F.col(fingerprint).alias("print"))
-             .agg(F.min(F.col(key).cast("long")).alias("first")).select("first", "print"))
-    buckets = equal.mapInArrow(sample_bits, "first long, print string, keys array<long>").select(
-        "first", "print", F.explode("keys").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min(F.struct("first", "print")).alias("leader"))
-    unequal = sum((F.bit_count(F.conv(F.substring("print", i, 8), 16, 10).cast("long").bitwiseXOR(
-        F.conv(F.substring(F.col("leader.print"), i, 8), 16, 10).cast("long"))) for i in range(1, BITS // 4, 8)), F.lit(0))
-    near = F.cos(F.lit(np.pi) * unequal / BITS) >= least
-    found = (buckets.join(leaders, "bucket").filter(near).groupBy(F.col("print").alias(fingerprint))
-             .agg(F.min("leader.first").alias("copy_of")))
-    return prints.select(key, fingerprint).join(found, fingerprint, "left").select(
+            for lo in range(0, batch.num_rows, MEMBERS):
+                part = batch.slice(lo, MEMBERS)
+                raw = np.frombuffer(bytes.fromhex("".join(part.column("print").to_pylist())), np.uint8).reshape(part.num_rows, -1)
+                keys = np.unpackbits(raw, axis=1)[:, chosen] @ weights * bands + np.arange(bands)
+                words = np.repeat(raw.view(np.int64), bands, axis=0)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.ravel()), pa.array(np.repeat(part.column("first").to_numpy(), bands)),
+                     *[pa.array(np.ascontiguousarray(words[:, k])) for k in range(4)]], names=["bucket", "first", *WORDS])
+
+    def settle(group: pa.Table) -> pa.Table:
+        group = group.sort_by("first")
+        ids = group.column("first").to_numpy()
+        words = np.stack([group.column(w).to_numpy() for w in WORDS], axis=1).view(np.uint64)
+        asks, answers = (group.column(c).to_numpy() for c in ("asks", "answers"))
+        found = smallest_alike(ids[asks], words[asks], ids[answers], words[answers], unequal)
+        near = found < ids[asks]
+        return pa.table({"first": ids[asks][near], "copy": found[near]})
+
+    # cheaper to sample again than to store: a fingerprint has one row per band
+    buckets = equal.mapInArrow(sample_bits, "bucket long, first long, " + ", ".join(f"{w} long" for w in WORDS))
+    leaders = stored(buckets.groupBy("bucket").agg(F.min(F.struct("first", *WORDS)).alias("leader"), F.count(F.lit(1)).alias("members"))
+                     .filter("members > 1"), "fingerprint-leaders")
+    apart = sum((F.bit_count(F.col(w).bitwiseXOR(F.col(f"leader.{w}"))) for w in WORDS), F.lit(0))
+    compared = buckets.join(leaders, "bucket").withColumn("open", apart > unequal)
+    explained = compared.filter("NOT open").groupBy("first").agg(F.min("leader.first").alias("copy"))
+    unsettled = stored(compared.filter("open").groupBy("bucket").agg(F.count(F.lit(1)).alias("asking")), "fingerprint-unsettled")
+
+    def part(members: str, seed: int) -> tuple[Column, Column]:
+        """Number of parts, and the row's own."""
+        parts = F.ceil(F.col(members) / (4 * MEMBERS)).cast("int")
+        return parts, F.pmod(F.xxhash64("first", F.lit(seed)), parts).cast("int")
+
+    (rows, row), (columns, column) = part("asking", 1), part("members", 2)
+    cells = F.array_distinct(F.concat(
+        F.transform(F.sequence(F.lit(0), rows - 1), lambda r: F.struct(r.alias("row"), column.alias("column"))),
+        F.when(F.col("open"), F.transform(F.sequence(F.lit(0), columns - 1), lambda c: F.struct(row.alias("row"), c.alias("column"))))
+        .otherwise(F.array().cast("array<struct<row:int,column:int>>"))))
+    settled = (compared.join(unsettled, "bucket").select("*", F.explode(cells).alias("cell"))
+               .select("bucket", "cell", "first", *WORDS, (F.col("open") & (F.col("cell.row") == row)).alias("asks"),
+                       (F.col("cell.column") == column).alias("answers"))
+               .groupBy("bucket", "cell").applyInArrow(settle, "first long, copy long"))
+    found = explained.union(settled).groupBy("first").agg(F.min("copy").alias("copy_of"))
+    copies = equal.join(found, "first", "left").select(F.col("print").alias(fingerprint), F.coalesce("copy_of", "first").alias("copy_of"))
+    return prints.select(key, fingerprint).join(copies, fingerprint, "left").select(
         key, F.coalesce("copy_of", key).alias("copy_of"))
 
 
