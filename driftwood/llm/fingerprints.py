@@ -10,6 +10,7 @@ then folded into a fixed number of bits.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,10 @@ _SIGNS[:, 0] = 0
 #: Texts walked side by side.
 BLOCK = 12 << 20
 
-#: Fingerprints compared with each other at once, and the 64-bit words of one.
+#: Fingerprints compared with each other at once, the chance to miss a pair
+#: that is just alike enough, and the 64-bit words of a fingerprint.
 MEMBERS = 2048
+MISSED = 0.001
 WORDS = ["w0", "w1", "w2", "w3"]
 
 
@@ -178,23 +181,39 @@ def smallest_alike(ids: np.ndarray, prints: np.ndarray, others: np.ndarray, othe
     return found
 
 
-def alike(prints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.75,
-          bands: int = 24, sampled: int = 14) -> DataFrame:
+def band_bits(count: int, unequal: int) -> np.ndarray:
+    """The bits that each band samples, for ``count`` fingerprints.
+
+    There are enough bits for buckets of about ``MEMBERS`` unrelated
+    fingerprints, and enough bands that two with ``unequal`` unequal bits
+    miss each other in all of them with a chance of at most ``MISSED``.
+    """
+    sampled = (max(count - 1, 0) // MEMBERS).bit_length()
+    if sampled == 0:
+        return np.zeros((1, 0), dtype=np.int64)
+    left = np.arange(BITS, BITS - sampled, -1)
+    meet = float(np.prod(np.maximum(left - unequal, 0) / left))
+    bands = math.ceil(math.log(MISSED) / math.log1p(-meet)) if 0 < meet < 1 else 1
+    rng = np.random.default_rng(7)
+    return np.stack([rng.choice(BITS, sampled, replace=False) for _ in range(bands)])
+
+
+def alike(prints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.75) -> DataFrame:
     """(key, copy_of): the smallest id of a document whose fingerprint is at least ``least`` alike.
 
-    Bands of ``sampled`` random bits bring similar fingerprints together. In
-    each bucket a document is compared with the smallest id there, which
-    settles most members of a large group of copies at one comparison each.
-    Every other member is compared with all smaller ids of the bucket, on all
-    bits. Large buckets are cut into parts that are compared by different
-    tasks. A document that is like no earlier one names itself.
+    Bands of random bits bring similar fingerprints together; their number
+    follows from ``least``, so that hardly a pair is missed. In each bucket
+    a document is compared with the smallest id there, which settles most
+    members of a large group of copies at one comparison each. Every other
+    member is compared with all smaller ids of the bucket, on all bits. Large
+    buckets are cut into parts that are compared by different tasks. A
+    document that is like no earlier one names itself.
     """
     unequal = int(np.arccos(least) / np.pi * BITS + 1e-9)
     equal = stored(prints.filter(F.col(key).isNotNull()).groupBy(F.col(fingerprint).alias("print"))
                    .agg(F.min(F.col(key).cast("long")).alias("first")).select("first", "print"), "distinct-fingerprints")
-    rng = np.random.default_rng(7)
-    chosen = np.stack([rng.choice(BITS, sampled, replace=False) for _ in range(bands)])
-    weights = 1 << np.arange(sampled, dtype=np.int64)
+    chosen = band_bits(equal.count(), unequal)
+    bands, weights = len(chosen), 1 << np.arange(chosen.shape[1], dtype=np.int64)
 
     def sample_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
