@@ -19,17 +19,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.storage import stored
-from driftwood.llm.textblocks import blocks
+from driftwood.llm.textblocks import blocks, mix
 
 BITS = 256
-#: After so many steps the shared random bits repeat.
-_PERIOD = 4096
-_random = np.random.default_rng(987654321)
-_MOVES = _random.integers(0, 2, (_PERIOD, 256), dtype=np.int64)
-_SIGNS = _random.integers(0, 2, (_PERIOD, 256), dtype=np.int32) * 2 - 1
-# character 0 stands for the end of a text: it holds the pointer and adds nothing
-_MOVES[:, 0] = 0
-_SIGNS[:, 0] = 0
+#: Tables of the first steps are kept; those of later steps, which only long texts reach, are made anew.
+_KEPT = 32
+_kept: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def draws(turn: int) -> tuple[np.ndarray, np.ndarray]:
+    """Moves and signs of ``BITS`` steps from ``turn * BITS`` on, by step and character; they never repeat."""
+    if turn in _kept:
+        return _kept[turn]
+    random = mix(mix(np.arange(turn * BITS * 256 + 1, (turn + 1) * BITS * 256 + 1, dtype=np.uint64)) + np.uint64(987654321))
+    random = random.reshape(BITS, 256)
+    moves = (random >> np.uint64(63)).astype(np.int64)
+    signs = (random >> np.uint64(62) & np.uint64(1)).astype(np.int32) * 2 - 1
+    # character 0 stands for the end of a text: it holds the pointer and adds nothing
+    moves[:, 0] = signs[:, 0] = 0
+    if turn < _KEPT:
+        _kept[turn] = moves, signs
+    return moves, signs
+
 
 #: Texts walked side by side.
 BLOCK = 12 << 20
@@ -58,14 +69,14 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     end = place + length[order]
     pointer = place.copy()
     sums = np.zeros((BITS, len(texts)), dtype=np.int32)
-    active, step = int(np.count_nonzero(length)), 0
+    active, turn = int(np.count_nonzero(length)), 0
     while active:
         moving = pointer[:active]
-        for k in range(step, step + BITS):
+        for total, move, sign in zip(sums, *draws(turn)):
             here = codes.take(moving).astype(np.intp)
-            sums[k % BITS, :active] += _SIGNS[k % _PERIOD].take(here, mode="clip")
-            moving += _MOVES[k % _PERIOD].take(here, mode="clip")
-        step += BITS
+            total[:active] += sign.take(here, mode="clip")
+            moving += move.take(here, mode="clip")
+        turn += 1
         open_texts = np.flatnonzero(pointer[:active] < end[:active])
         active = int(open_texts[-1]) + 1 if len(open_texts) else 0
     bits = np.zeros((len(texts), BITS), dtype=bool)
