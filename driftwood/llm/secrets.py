@@ -30,15 +30,20 @@ WINDOW = 20
 #: words and file names stay below.
 CLASSES = [(r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z0-9+/_-]+$", 3.8)]
 
-#: Harmless strings of high entropy: numbers, words without a digit, runs of
-#: the alphabet, digests of empty input, documentation examples, UUIDs.
+#: Harmless strings of high entropy: numbers, words without a digit, secret
+#: keys of documentation, digests of empty input, UUIDs.
 ALLOWED = [
-    r"^[0-9]+$", r"^[^0-9]+$", r"(?i)abcdefghij|0123456789abcdef", r"(?i)example",
+    r"^[0-9]+$", r"^[^0-9]+$", r"^[A-Za-z0-9+/]{30}EXAMPLEKEY$",
     r"^d41d8cd98f00b204e9800998ecf8427e$", r"^da39a3ee5e6b4b0d3255bfef95601890afd80709$",
     r"^e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855$",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
 ]
 
+#: Words that make the part around them harmless, up to the next separator,
+#: but not what else stands in a path or a joined name.
+HARMLESS = r"(?i)(?:abcdefghij|0123456789abcdef|example)"
+HARMLESS_PART = rf"(?i)(?<![a-z0-9+])[a-z0-9+]*?{HARMLESS}[a-z0-9+]*[/_-]?"
+
 KINDS = [kind for kind, *_ in FORMATS] + ["entropy"]
 
 
@@ -82,18 +87,22 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def random_strings(text: Column) -> Column:
-    """Spans of candidates with a window of high entropy, less the allow-list."""
-    found = F.filter(match_spans(text, CANDIDATE),
-                     lambda s: ~F.array_contains(F.array(*[s["value"].rlike(p) for p in ALLOWED]), True))
-    bound = F.lit(float("inf"))
+    """Spans of candidates with a window of high entropy outside their harmless parts, less the allow-list."""
+    def allowed(value: Column) -> Column:
+        return F.array_contains(F.array(*[value.rlike(p) for p in ALLOWED]), True)
 
-    def suspicious(span: Column) -> Column:
-        least = bound
+    def suspicious(value: Column) -> Column:
+        least = F.lit(float("inf"))
         for pattern, bits in reversed(CLASSES):
-            least = F.when(span["value"].rlike(pattern), F.lit(bits)).otherwise(least)
-        return highest_entropy(span["value"]) >= least
+            least = F.when(value.rlike(pattern), F.lit(bits)).otherwise(least)
+        return highest_entropy(value) >= least
+
+    def pieces(value: Column) -> Column:
+        rest = F.when(value.rlike(HARMLESS), F.split(value, HARMLESS_PART)).otherwise(F.array(value))
+        return F.filter(rest, lambda piece: (F.length(piece) >= WINDOW) & ~allowed(piece))
 
-    return F.filter(found, suspicious)
+    found = F.filter(match_spans(text, CANDIDATE), lambda s: ~allowed(s["value"]))
+    return F.filter(found, lambda s: F.exists(pieces(s["value"]), suspicious))
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
