@@ -26,9 +26,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, the first in the table.
+
+    Rows are told apart by a stored number, so ids may repeat or be missing.
+    """
+    number = "_".join(["row", *docs.columns])  # longer than any column's name, so it is free
+    numbered = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    copies = near_duplicate_groups(numbered, key=number).filter(~F.col("kept")).select(F.col("doc_id").alias(number))
+    return numbered.join(copies, number, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
