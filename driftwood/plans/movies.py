@@ -10,8 +10,8 @@ from driftwood.operators import recommend as R
 from driftwood.operators.arrayindex import ArrayIndexer, multi_hot
 from driftwood.operators.sampling import hash_split
 from driftwood.runtime import run_dir
-from driftwood.sources.files import write_table
-from driftwood.sources.tables import read_table
+from driftwood.sources.files import MALFORMED, read_csv, write_csv, write_table
+from driftwood.sources.tables import SCHEMAS, read_table
 
 SPLIT_SEED = 17
 TEST_FRACTION = 0.2
@@ -22,22 +22,35 @@ def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_ratings(read_table(spark, root, "ratings"))
 
 
-def rating_ingest(spark: SparkSession, root: str, out: str | None = None,
-                  current: str | None = None) -> DataFrame:
-    """Quarantine invalid ratings and upsert the latest valid rating per pair.
+def ingest_ratings(raw: DataFrame, base: str, current: str | None = None) -> DataFrame:
+    """Store the latest valid rating per pair under ``base`` and set invalid ratings aside.
 
-    ``current`` names an earlier merged ratings table to merge into; the
-    result is written as a new table under ``out`` (the earlier one is left
-    as it is).
+    ``current`` names an earlier merged ratings table to merge into; it is
+    left as it is.
     """
-    raw = read_table(spark, root, "ratings")
-    base = out or run_dir(spark, "rating_ingest")
-    write_table(raw.filter(~R.valid_rating() | F.col("rating").isNull()), f"{base}/quarantine")
-    existing = spark.read.schema("user_id long, movie_id long, rating double, rated_at timestamp").parquet(current) \
-        if current else None
-    merged = R.upsert_ratings(existing, raw)
+    spark = raw.sparkSession
+    broken = ~R.valid_rating()
+    if MALFORMED in raw.columns:
+        broken = broken | F.col(MALFORMED).isNotNull()
+    write_table(raw.filter(broken), f"{base}/quarantine")
+    existing = spark.read.schema(SCHEMAS["ratings"]).parquet(current) if current else None
+    merged = R.upsert_ratings(existing, raw.filter(~broken).select(*SCHEMAS["ratings"].names))
     write_table(merged, f"{base}/ratings")
-    return spark.read.parquet(f"{base}/ratings").select("user_id", "movie_id", "rating", "rated_at")
+    return spark.read.parquet(f"{base}/ratings").select(*SCHEMAS["ratings"].names)
+
+
+def rating_ingest(spark: SparkSession, root: str, out: str | None = None,
+                  current: str | None = None) -> DataFrame:
+    """Quarantine invalid ratings and upsert the latest valid rating per pair."""
+    return ingest_ratings(read_table(spark, root, "ratings"), out or run_dir(spark, "rating_ingest"), current)
+
+
+def rating_csv_ingest(spark: SparkSession, export: str, out: str | None = None) -> DataFrame:
+    """The same for a CSV export with a header; hands the ratings on as headerless CSV and reads them by position."""
+    base = out or run_dir(spark, "rating_csv_ingest")
+    merged = ingest_ratings(read_csv(spark, export, SCHEMAS["ratings"], malformed=True), base)
+    path = write_csv(merged, f"{base}/ratings_csv", header=False)
+    return read_csv(spark, path, SCHEMAS["ratings"], header=False, multi_line=False)
 
 
 def split_ratings(spark: SparkSession, root: str) -> DataFrame:

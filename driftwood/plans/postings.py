@@ -11,8 +11,8 @@ from driftwood.operators import quality
 from driftwood.operators.sampling import hash_split, undersample
 from driftwood.plans.sqlparts import finish_sql, chain_sql
 from driftwood.runtime import run_dir
-from driftwood.sources.files import read_partitioned, write_table
-from driftwood.sources.tables import POSTING_COLUMNS, read_table
+from driftwood.sources.files import MALFORMED, read_csv, read_partitioned, write_table
+from driftwood.sources.tables import POSTING_COLUMNS, SCHEMAS, read_table
 
 FLAGS = ["telecommuting", "has_company_logo", "has_questions", "fraudulent"]
 FLAG_DOMAIN = {c: ["0", "1"] for c in FLAGS}
@@ -28,15 +28,27 @@ def validated_postings(spark: SparkSession, root: str) -> DataFrame:
     return quality.filter_domain(raw, FLAG_DOMAIN).dropDuplicates(["job_id"])
 
 
-def posting_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Validate flags, store valid postings and quarantine the rest with a reason."""
-    raw = read_table(spark, root, "postings")
+def ingest_postings(raw: DataFrame, base: str) -> DataFrame:
+    """Store valid postings of ``raw`` under ``base`` and set the rest aside with a reason."""
     reason = quality.domain_failure(FLAG_DOMAIN)
-    base = out or run_dir(spark, "posting_ingest")
-    write_table(raw.withColumn("reason", reason).filter(F.col("reason").isNotNull()), f"{base}/quarantine")
-    valid = quality.filter_domain(raw, FLAG_DOMAIN).dropDuplicates(["job_id"])
+    if MALFORMED in raw.columns:
+        reason = F.when(F.col(MALFORMED).isNotNull(), MALFORMED).otherwise(reason)
+    checked = raw.withColumn("reason", reason)
+    write_table(checked.filter(F.col("reason").isNotNull()), f"{base}/quarantine")
+    valid = checked.filter(F.col("reason").isNull()).dropDuplicates(["job_id"]).select(*POSTING_COLUMNS)
     path = write_table(valid, f"{base}/postings")
-    return read_partitioned(spark, path, valid.schema).select(*POSTING_COLUMNS)
+    return read_partitioned(raw.sparkSession, path, valid.schema)
+
+
+def posting_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate flags, store valid postings and quarantine the rest with a reason."""
+    return ingest_postings(read_table(spark, root, "postings"), out or run_dir(spark, "posting_ingest"))
+
+
+def posting_csv_ingest(spark: SparkSession, export: str, out: str | None = None) -> DataFrame:
+    """The same for a CSV export, whose records may span lines; records that don't parse are set aside too."""
+    raw = read_csv(spark, export, SCHEMAS["postings"], malformed=True)
+    return ingest_postings(raw, out or run_dir(spark, "posting_csv_ingest"))
 
 
 def posting_missing_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.text import year_from_path
 from driftwood.operators import corpus, pages
 from driftwood.plans.sqlparts import CLEAN_SENTENCES_SQL, CLEAN_WORDS_SQL, STOP_LIST_SQL, YEAR_SQL, tokens_sql
 from driftwood.runtime import materialize, run_dir
-from driftwood.sources.files import read_partitioned, write_partitioned, write_table
+from driftwood.sources.files import read_corpus, read_partitioned, write_partitioned, write_table
 from driftwood.sources.tables import read_table
 
 LIST_START, LIST_END = '<ul class="speech-list">', "</ul>"
@@ -112,6 +113,11 @@ def speech_corpus_clean(spark: SparkSession, root: str, out: str | None = None)
     return parts[0].unionByName(parts[1])
 
 
+def speech_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, year, content) of every speech file in a folder tree, empty ones included."""
+    return read_corpus(spark, folder).select("path", year_from_path("path").alias("year"), "content")
+
+
 def word_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each content word per year (2009 on)."""
     return corpus.word_counts(_corpus(spark, root)).select("year", "word", "count")

@@ -7,24 +7,43 @@ unsplittable, so it is a parameter rather than always on.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Stands for a missing value while a file is parsed. No text holds it, so an
+#: empty string (a pair of quotes) is told from null (an empty field).
+NULL_MARK = "\0null\0"
+
+#: Name of the column that holds a record which does not fit the schema.
+MALFORMED = "malformed"
+
+#: Instants keep their microseconds and their offset from UTC.
+INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True, multi_line: bool = True, infer: bool = False) -> DataFrame:
+             header: bool = True, multi_line: bool = True, infer: bool = False, malformed: bool = False) -> DataFrame:
     """Header (or headerless, ``header=False``) CSV.
 
-    With ``schema`` the columns get declared types; headerless files are
-    named by the schema's fields in order. Without it every column is a
-    string, unless ``infer`` asks Spark to infer types.
+    With ``schema`` the columns get declared types; headerless files are read
+    by position and named by the schema's fields in order. Without it every
+    column is a string, unless ``infer`` asks Spark to infer types. Text comes
+    back unchanged: white space at its ends, line breaks, quotes and
+    backslashes included. ``malformed`` adds a column with the text of those
+    records that do not fit the schema, null for all others.
     """
-    reader = (spark.read.option("header", header).option("multiLine", multi_line)
-              .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
+    reader = (spark.read.option("header", header).option("multiLine", multi_line).option("nullValue", NULL_MARK)
+              .option("emptyValue", "").option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
     if schema is not None:
+        if malformed:
+            schema = T.StructType([*schema.fields, T.StructField(MALFORMED, T.StringType())])
+            reader = reader.option("columnNameOfCorruptRecord", MALFORMED)
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", True)
@@ -44,9 +63,14 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write a header CSV folder, serializing nested columns first."""
-    csv_ready(df).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
+    """Write a CSV folder that :func:`read_csv` reads back unchanged, serializing nested columns first.
+
+    Null is an empty field and the empty string a pair of quotes.
+    """
+    (csv_ready(df).write.mode("overwrite").option("header", header).option("escape", '"').option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", INSTANT).csv(path))
     return path
 
 
@@ -74,15 +98,27 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 
 
 def read_corpus(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
-    """One row per text file under ``folder``: its path and whole content (UTF-8).
+    """One row per text file in ``folder`` and its subfolders: (path, content).
 
-    Each file is read whole by one task. Spark's file scans skip files of
-    zero bytes, so an empty file yields no row; callers that must keep empty
-    documents should load them from a table (as the speech jobs do).
+    ``path`` is the file's place below the folder, as it is named there;
+    ``content`` is the whole file, whatever its size, with bytes that are not
+    UTF-8 replaced. A file scan has no rows for files without bytes, so those
+    are taken from the listing. Files whose name begins with a dot or an
+    underscore are hidden, as for every Spark source.
     """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            .option("pathGlobFilter", glob).load(folder)
-            .select(F.col("path"), F.decode(F.col("content"), "UTF-8").alias("content")))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", glob).load(folder))
+    root = folder.rstrip("/").split("://")[-1] + "/"
+    texts = files.select(place_below(F.col("path"), root).alias("path"),
+                         F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    listed = spark.createDataFrame([(unquote(name),) for name in files.inputFiles()], "path string")
+    empty = listed.select(place_below(F.col("path"), root).alias("path")).join(texts.select("path"), "path", "left_anti")
+    return texts.unionByName(empty.withColumn("content", F.lit("")))
+
+
+def place_below(path: Column, root: str) -> Column:
+    """What follows the folder ``root`` in a full path."""
+    return F.substring(path, F.locate(root, path) + F.lit(len(root)), F.length(path))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from driftwood.plans import speech
 from driftwood.sources import files
 from driftwood.sources.tables import SCHEMAS, read_table
 
@@ -27,15 +28,41 @@ def test_csv_roundtrip_with_nested_columns(spark, tmp_path):
     assert back["hot"] == "[1,0,1]" and back["vec"] == "[0.5,2.0]"
 
 
+def test_csv_text_comes_back_unchanged(spark, tmp_path):
+    texts = [None, "", " ", "  a b ", "\ttab\t", "a\\", '\\"', '"', '"q"', 'x""y', "a,b", "one\ntwo", "one\r\ntwo", "cr\rlf", "\n",
+             "é 😀", "null", "NaN", "#c", "\\n", "'"]
+    rows = [(i * 100 + k, a, b) for i, a in enumerate(texts) for k, b in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id long, a string, b string").repartition(3)
+    back = files.read_csv(spark, files.write_csv(df, str(tmp_path / "texts")), df.schema)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+
+
+def test_headerless_csv_keeps_first_rows_wide_ids_and_microseconds(spark, tmp_path):
+    rows = [(2**63 - 1 - i, None if i == 3 else i / 8, f"2015-0{i % 9 + 1}-01 10:00:00.00000{i}") for i in range(10)]
+    df = spark.createDataFrame(rows, "id long, x double, t string").withColumn("t", F.to_timestamp("t")).repartition(4)
+    path = files.write_csv(df, str(tmp_path / "plain"), header=False)
+    back = files.read_csv(spark, path, df.schema, header=False, multi_line=False)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_records_that_do_not_fit_are_marked(spark, tmp_path):
+    path = tmp_path / "broken.csv"
+    path.write_text('id,name\n1,"a\nb"\nx,c\n2,d\n')
+    got = files.read_csv(spark, str(path), SCHEMAS["movies"][:2], malformed=True).collect()
+    assert [tuple(r) for r in got] == [(1, "a\nb", None), (None, "c", "x,c"), (2, "d", None)]
+
+
 def test_corpus_folder(spark, tmp_path):
-    d = tmp_path / "speeches" / "p00"
-    d.mkdir(parents=True)
-    (d / "1_2012.txt").write_text("<p>First.</p>\n<p>Second!</p>")
-    (d / "2_notes.txt").write_text("")
-    rows = {r["path"].rsplit("/", 1)[1]: r["content"] for r in files.read_corpus(spark, str(tmp_path / "speeches")).collect()}
-    assert rows["1_2012.txt"] == "<p>First.</p>\n<p>Second!</p>"
-    # zero-byte files are skipped by Spark's file scans
-    assert "2_notes.txt" not in rows
+    texts = {"p00/1_2012.txt": "<p>First.</p>\r\n<p>Second!</p>\n", "p00/2_notes.txt": "", "p 1/100% é_2013.txt": " \t\n",
+             "p 1/a%20b/deep_2014.txt": "", "3_2015.txt": "x" * 3_000_000}
+    root = tmp_path / "all speeches"
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    (root / "readme.md").write_text("not a speech")
+    assert {r["path"]: r["content"] for r in files.read_corpus(spark, str(root)).collect()} == texts
+    years = {r["path"]: r["year"] for r in speech.speech_folder_ingest(spark, root.as_uri().replace("%20", " ")).collect()}
+    assert years == {"p00/1_2012.txt": 2012, "p00/2_notes.txt": None, "p 1/100% é_2013.txt": 2013, "p 1/a%20b/deep_2014.txt": 2014, "3_2015.txt": 2015}
 
 
 def test_partitioned_roundtrip_prunes_partitions(spark, tmp_path, sf001):
