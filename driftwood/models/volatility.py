@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql import types as T
 from driftwood.models.tuning import best_params_text, grid, tune
 from driftwood.operators import market as M
 from driftwood.operators.metrics import regression_metrics, rmspe
-from driftwood.operators.sampling import hash_split, multi_split
+from driftwood.operators.sampling import hash_split, multi_split, split_by_group
 from driftwood.runtime import run_dir
 from driftwood.sources.files import write_table
+from driftwood.sources.models import load_model, save_model
 from driftwood.sources.tables import read_table
 
 ID_COLUMNS = ["time_id", "row_id", "target"]
@@ -84,6 +86,47 @@ def volatility_regression(spark: SparkSession, root: str, folds: int = 5, out: s
     return board
 
 
+def train_saved_model(table: DataFrame, path: str) -> str:
+    """Fit a forest on the training buckets of a feature table and save it with its preparation.
+
+    Missing features take the training mean inside the saved pipeline. Rows
+    weigh 1 / target^2, which makes squared percentage errors count. Equal
+    rows give equal trees: rows are sorted within a fixed number of
+    partitions, and features are read in single precision, because the last
+    digits of a sum depend on the order in which its terms arrived.
+    """
+    spark = table.sparkSession
+    feats = feature_columns(table, ID_COLUMNS)
+    split = split_by_group(table.select(*KEYS), ["stock_id"], KEYS, weights=(2, 1), seed=24)
+    train = (table.join(split, KEYS).filter((F.col("split") == "train") & (F.col("target") != 0)).drop("split")
+             .withColumn("weight", 1 / F.pow("target", F.lit(2.0)))
+             .repartition(spark.sparkContext.defaultParallelism, *KEYS).sortWithinPartitions(*KEYS).cache())
+    single, filled = ([f"{c}_{kind}" for c in feats] for kind in ("single", "filled"))
+    pipeline = Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {', '.join(f'float({c}) AS {s}' for c, s in zip(feats, single))} FROM __THIS__"),
+        Imputer(inputCols=single, outputCols=filled), VectorAssembler(inputCols=filled, outputCol="features"),
+        RandomForestRegressor(labelCol="target", weightCol="weight", numTrees=50, maxDepth=6, minInstancesPerNode=5, seed=1)])
+    save_model(pipeline.fit(train), path)
+    train.unpersist()
+    return path
+
+
+def score_buckets(table: DataFrame, path: str) -> DataFrame:
+    """(stock_id, time_id, prediction) of every row of a feature table by the model saved at ``path``."""
+    return load_model(path).transform(table).select(*KEYS, "prediction")
+
+
+def volatility_saved_model_scoring(spark: SparkSession, root: str, model: str | None = None,
+                                   out: str | None = None) -> DataFrame:
+    """Score the test buckets with the model saved at ``model``; without one, it is trained and saved first."""
+    base = out or run_dir(spark, "volatility_scoring")
+    table = feature_table(spark, root, f"{base}/features")
+    model = model or train_saved_model(table, f"{base}/model")
+    test = split_by_group(table.select(*KEYS), ["stock_id"], KEYS, weights=(2, 1), seed=24).filter(F.col("split") == "test")
+    scored = score_buckets(table.join(test.select(*KEYS), KEYS, "left_semi"), model)
+    return spark.read.parquet(write_table(scored, f"{base}/predictions"))
+
+
 MISSING_SENTINEL = -1.0e6
 
 PRESETS = {

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwood.runtime import materialize
 from driftwood.functions.market import (book_row_columns, realized_volatility,
                                         realized_volatility_from, row_key, safe_ln)
+from driftwood.operators.ranking import dense_index
+from driftwood.runtime import materialize
 
 BUCKET = ["stock_id", "time_id"]
 CUTOFFS = (100, 200, 300, 400, 500)
@@ -240,9 +241,53 @@ def volatility_features(book: DataFrame, trades: DataFrame, targets: DataFrame,
     return size_tau(base)
 
 
-def join_book_trade(book_features: DataFrame, trade_features: DataFrame) -> DataFrame:
-    """Buckets present in both feature tables (buckets without trades drop out)."""
-    return book_features.join(trade_features, on=BUCKET, how="inner")
+def quotes_before_trades(trades: DataFrame, book: DataFrame) -> DataFrame:
+    """Every distinct trade with the latest quote of an earlier second of its bucket.
+
+    Trades and quotes of a bucket are sorted together once, trades first
+    within a second, and the last quote seen is carried forward: no trade is
+    paired with more than one quote.
+    """
+    quote = F.struct(F.col("seconds_in_bucket").alias("quote_second"), "bid_price1", "ask_price1")
+    ticks = (trades.select(*BUCKET, "seconds_in_bucket", "price", F.lit(0).alias("kind"))
+             .unionByName(book.select(*BUCKET, "seconds_in_bucket", F.lit(1).alias("kind"), quote.alias("quote")),
+                          allowMissingColumns=True))
+    order = Window.partitionBy(*BUCKET).orderBy("seconds_in_bucket", "kind")
+    repeated = (F.lag("kind").over(order) == 0) & (F.lag("seconds_in_bucket").over(order) == F.col("seconds_in_bucket"))
+    last = F.last("quote", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = (ticks.withColumn("last_quote", last).withColumn("repeated", F.coalesce(repeated, F.lit(False)))
+               .filter((F.col("kind") == 0) & ~F.col("repeated")).select(*BUCKET, "seconds_in_bucket", "price", "last_quote.*"))
+    middle = (F.col("bid_price1") + F.col("ask_price1")) / 2
+    placed = (F.when(F.col("bid_price1") >= F.col("ask_price1"), "crossed").when(F.col("price") >= F.col("ask_price1"), "ask")
+              .when(F.col("price") <= F.col("bid_price1"), "bid").when(F.col("quote_second").isNotNull(), "inside"))
+    return matched.select("*", F.try_divide(2 * F.abs(F.col("price") - middle), middle).alias("effective_spread"),
+                          placed.alias("placed"))
+
+
+def feature_drift(buckets: DataFrame, features: list[str], blocks: int = 10) -> DataFrame:
+    """Count, mean and deviation of each feature per stock and block of time_id, beside those of the whole stock.
+
+    The distinct time_id, in order, are cut into ``blocks`` runs whose sizes
+    differ by one at most, larger runs first. The figures of a stock are put
+    together from those of its blocks.
+    """
+    times = dense_index(buckets.select("time_id").distinct(), [F.col("time_id")], out="place")
+    small, larger = divmod(times.count(), blocks)
+    edge = larger * (small + 1)
+    block = F.when(F.col("place") < edge, F.floor(F.col("place") / (small + 1))).otherwise(
+        larger + F.floor((F.col("place") - edge) / max(small, 1)))
+    numbered = buckets.join(times.select("time_id", (block + 1).cast("int").alias("block")), "time_id")
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features]))
+    per = (numbered.select("stock_id", "block", values.alias("v")).groupBy("stock_id", "block", "v.feature")
+           .agg(F.count("v.value").alias("n"), F.avg("v.value").alias("mean"), F.stddev_samp("v.value").alias("std"),
+                F.var_pop("v.value").alias("spread")))
+    # at most one row per block in a window
+    stock = Window.partitionBy("stock_id", "feature")
+    n = F.sum("n").over(stock)
+    per = per.withColumn("stock_n", n).withColumn("stock_mean", F.try_divide(F.sum(F.col("n") * F.col("mean")).over(stock), n))
+    squares = F.sum(F.col("n") * (F.col("spread") + (F.col("mean") - F.col("stock_mean")) ** 2)).over(stock)
+    return per.withColumn("stock_std", F.when(F.col("stock_n") > 1, F.sqrt(squares / (F.col("stock_n") - 1)))).select(
+        "stock_id", "block", "feature", "n", "mean", "std", "stock_mean", "stock_std")
 
 
 def bucket_inventory(book: DataFrame, trades: DataFrame, targets: DataFrame) -> DataFrame:

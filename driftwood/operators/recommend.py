@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.operators.pairs import group_cross, within_group_pairs
+from driftwood.runtime import materialize
 
 USER, ITEM, RATING = "user_id", "movie_id", "rating"
 
@@ -144,3 +145,38 @@ def blend(a, b, weight_b: float):
     b = F.col(b) if isinstance(b, str) else b
     mixed = F.lit(weight_b) * b + F.lit(1.0 - weight_b) * a
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(mixed)
+
+
+def genre_pair_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Lift of every two different genres, over the movies that list both and the users who rated both.
+
+    The sets of a movie and of a user, and the list of all genres, are
+    bounded by the number of genres. Pairs that never meet have a count of 0.
+    """
+    listed = movies.select(ITEM, F.array_distinct(split_genres()).alias("genres"))
+    rated = (ratings.select(USER, ITEM).join(listed, ITEM).select(USER, F.explode("genres").alias("genre"))
+             .distinct().groupBy(USER).agg(F.collect_set("genre").alias("genres")))
+
+    def counts(sets: DataFrame, name: str) -> tuple[DataFrame, DataFrame, int]:
+        sets = materialize(sets.select(F.array_sort("genres").alias("genres")))
+        single = sets.select(F.explode("genres").alias("genre")).groupBy("genre").agg(F.count(F.lit(1)).alias(name))
+        return single, genre_pairs(sets).groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias(name)), sets.count()
+
+    movie_single, movie_pairs, n_movies = counts(listed, "n_movies")
+    user_single, user_pairs, n_users = counts(rated, "n_users")
+    out = genre_pairs(movie_single.agg(F.array_sort(F.collect_list("genre")).alias("genres")))
+    for single, pairs, name, lift, total in ((movie_single, movie_pairs, "n_movies", "movie_lift", n_movies),
+                                             (user_single, user_pairs, "n_users", "user_lift", n_users)):
+        for side in ("genre_a", "genre_b"):
+            out = out.join(single.select(F.col("genre").alias(side), F.col(name).alias(f"{name}_{side}")), side, "left")
+        out = out.join(pairs, ["genre_a", "genre_b"], "left").fillna(0, subset=[name])
+        expected = F.col(f"{name}_genre_a") * F.col(f"{name}_genre_b")
+        out = out.withColumn(lift, F.try_divide(F.col(name) * F.lit(float(total)), expected))
+    return out.select("genre_a", "genre_b", "n_movies", "movie_lift", "n_users", "user_lift")
+
+
+def genre_pairs(sets: DataFrame) -> DataFrame:
+    """Every pair (genre_a, genre_b) of each sorted ``genres`` array."""
+    pairs = F.flatten(F.transform("genres", lambda a, i: F.transform(
+        F.slice("genres", i + 2, F.size("genres")), lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b")))))
+    return sets.select(F.explode(pairs).alias("pair")).select("pair.*")

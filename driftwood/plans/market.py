@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwood.operators import market as M
 from driftwood.operators.sampling import split_by_group
-from driftwood.runtime import run_dir
+from driftwood.runtime import materialize, run_dir
 from driftwood.sources.files import read_partitioned, write_partitioned
 from driftwood.sources.tables import SCHEMAS, read_table
 
@@ -114,6 +114,20 @@ def volatility_features(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "vol_targets"))
 
 
+def trade_quote_match(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade with the quote standing just before it, its effective spread and side."""
+    return M.quotes_before_trades(_trades(spark, root), _book(spark, root)).select(
+        *B, "seconds_in_bucket", "price", "quote_second", "bid_price1", "ask_price1", "effective_spread", "placed")
+
+
+def bucket_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and spread of twelve volatility features per stock and tenth of the time ids."""
+    targets = read_table(spark, root, "vol_targets").select(*B).distinct()
+    book, trade = M.book_bucket_features(_book(spark, root)), M.trade_bucket_features(_trades(spark, root))
+    buckets = targets.join(book, B, "left").join(trade, B, "left").select(*B, *M.GROUP_VOL_COLUMNS)
+    return M.feature_drift(materialize(buckets), M.GROUP_VOL_COLUMNS)
+
+
 def target_stock_split(spark: SparkSession, root: str) -> DataFrame:
     """Each stock's targets split 2:1 into train and test by a keyed hash."""
     t = read_table(spark, root, "vol_targets").select(*B)
@@ -290,3 +304,28 @@ SELECT 'trades', stock_id, count(*),
   (SELECT count(*) FROM (SELECT DISTINCT * FROM trades b WHERE b.stock_id = o.stock_id)),
   count(DISTINCT time_id)
 FROM trades o GROUP BY stock_id"""
+
+TRADE_QUOTE_MATCH_SQL = """
+WITH t AS (SELECT DISTINCT stock_id, time_id, seconds_in_bucket, price FROM trades),
+q AS (SELECT DISTINCT stock_id, time_id, seconds_in_bucket AS quote_second, bid_price1, ask_price1 FROM order_book)
+SELECT stock_id, time_id, seconds_in_bucket, price, quote_second, bid_price1, ask_price1,
+  CASE WHEN bid_price1 + ask_price1 <> 0
+       THEN 2 * abs(price - (bid_price1 + ask_price1) / 2) / ((bid_price1 + ask_price1) / 2) END AS effective_spread,
+  CASE WHEN quote_second IS NULL THEN NULL WHEN bid_price1 >= ask_price1 THEN 'crossed' WHEN price >= ask_price1 THEN 'ask'
+       WHEN price <= bid_price1 THEN 'bid' ELSE 'inside' END AS placed
+FROM t ASOF LEFT JOIN (SELECT stock_id AS stock, time_id AS bucket, * EXCLUDE (stock_id, time_id) FROM q) q
+  ON t.stock_id = q.stock AND t.time_id = q.bucket AND t.seconds_in_bucket > q.quote_second"""
+BUCKET_FEATURE_DRIFT_SQL = f"""
+WITH tiles AS (SELECT time_id, ntile(10) OVER (ORDER BY time_id) AS block FROM (SELECT DISTINCT time_id FROM vol_targets)),
+b AS (SELECT DISTINCT stock_id, time_id FROM vol_targets), wide AS (
+  SELECT b.stock_id, tiles.block, {", ".join(M.GROUP_VOL_COLUMNS)}
+  FROM b JOIN tiles USING (time_id)
+  LEFT JOIN ({BOOK_BUCKET_FEATURES_SQL}) USING (stock_id, time_id)
+  LEFT JOIN ({BOOK_CUTOFF_VOLATILITY_SQL}) USING (stock_id, time_id)
+  LEFT JOIN ({TRADE_BUCKET_FEATURES_SQL}) USING (stock_id, time_id)
+  LEFT JOIN ({TRADE_CUTOFF_FEATURES_SQL}) USING (stock_id, time_id)
+), long AS ({" UNION ALL ".join(f"SELECT stock_id, block, '{c}' AS feature, {c} AS v FROM wide" for c in M.GROUP_VOL_COLUMNS)}),
+s AS (SELECT stock_id, feature, avg(v) AS stock_mean, stddev_samp(v) AS stock_std FROM long GROUP BY ALL)
+SELECT stock_id, CAST(block AS INTEGER) AS block, feature, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std,
+       any_value(stock_mean) AS stock_mean, any_value(stock_std) AS stock_std
+FROM long JOIN s USING (stock_id, feature) GROUP BY stock_id, block, feature"""

@@ -110,6 +110,11 @@ def genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.genre_rating_stats(ingested_ratings(spark, root), read_table(spark, root, "movies"))
 
 
+def genre_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    """How much more often two genres share movies, and users, than chance would have it."""
+    return R.genre_pair_stats(ingested_ratings(spark, root), read_table(spark, root, "movies"))
+
+
 def movie_raters_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct raters per movie over valid rating rows (HyperLogLog++)."""
     r = read_table(spark, root, "ratings").filter(R.valid_rating())
@@ -193,6 +198,20 @@ SELECT genre, count(*) AS n_movies, coalesce(sum(n), 0)::BIGINT AS n_ratings, su
 FROM g LEFT JOIN per USING (movie_id) GROUP BY genre"""
 
 
+GENRE_PAIR_LIFT_SQL = f"""WITH {_RATINGS}, g AS (
+  SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
+), u AS (SELECT DISTINCT user_id, genre FROM merged JOIN g USING (movie_id)),
+gn AS (SELECT genre, count(*) AS n FROM g GROUP BY 1), un AS (SELECT genre, count(*) AS n FROM u GROUP BY 1),
+gp AS (SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n FROM g a JOIN g b USING (movie_id) GROUP BY 1, 2),
+up AS (SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n FROM u a JOIN u b USING (user_id) GROUP BY 1, 2)
+SELECT a.genre AS genre_a, b.genre AS genre_b, coalesce(gp.n, 0) AS n_movies,
+  coalesce(gp.n, 0) * (SELECT count(*) FROM movies) / (a.n * b.n) AS movie_lift, coalesce(up.n, 0) AS n_users,
+  coalesce(up.n, 0) * (SELECT count(DISTINCT user_id) FROM u) / (ua.n * ub.n) AS user_lift
+FROM gn a JOIN gn b ON a.genre < b.genre LEFT JOIN gp ON gp.genre_a = a.genre AND gp.genre_b = b.genre
+LEFT JOIN up ON up.genre_a = a.genre AND up.genre_b = b.genre
+LEFT JOIN un ua ON ua.genre = a.genre LEFT JOIN un ub ON ub.genre = b.genre"""
+
+
 def rating_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Set-aside rating events per day and reason (null, NaN, below 0, above 5)."""
     r = read_table(spark, root, "ratings")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.hashing import unit_hash_sql
-from driftwood.functions.text import clean_posting
+from driftwood.functions.text import clean_posting, content_tokens
 from driftwood.operators import quality
 from driftwood.operators.sampling import hash_split, undersample
-from driftwood.plans.sqlparts import finish_sql, chain_sql
-from driftwood.runtime import run_dir
+from driftwood.plans.sqlparts import chain_sql, finish_sql, tokens_sql
+from driftwood.runtime import bounded_collect, materialize, run_dir, scalar
 from driftwood.sources.files import MALFORMED, read_csv, read_partitioned, write_table
 from driftwood.sources.tables import POSTING_COLUMNS, SCHEMAS, read_table
 
@@ -94,6 +94,47 @@ def posting_undersample(spark: SparkSession, root: str) -> DataFrame:
     return undersample(v, "fraudulent", UNDERSAMPLE_FRACTIONS, ["job_id"], UNDERSAMPLE_SEED)
 
 
+def tokens_of(text: str) -> Column:
+    """Content words of a posting's title or description, in order."""
+    return content_tokens(clean_posting(text))
+
+
+def posting_model_table(spark: SparkSession, root: str, max_missing: float = 0.01, out: str | None = None) -> DataFrame:
+    """Store the table that fraud models train on: no sparse columns, text as words, flags as indices.
+
+    Which further columns there are depends on the data, so they are two
+    arrays: names and values.
+    """
+    path = out or run_dir(spark, "posting_model_table")
+    valid = read_partitioned(spark, write_table(validated_postings(spark, root), f"{path}/valid"), SCHEMAS["postings"])
+    kept = quality.drop_sparse_columns(valid, max_missing).columns
+    others = [c for c in POSTING_COLUMNS if c in kept and c not in ("job_id", "title", "description", *FLAGS)]
+    places = bounded_collect(quality.frequency_index(valid, FLAGS), 2 * len(FLAGS), "the flag values")
+    index = {c: F.create_map(*[F.lit(x) for r in places if r["column_name"] == c for x in (r["value"], r["idx"])]) for c in FLAGS}
+    strings = "array<string>"
+    table = valid.select(
+        "job_id", tokens_of("title").alias("title_tokens"), tokens_of("description").alias("description_tokens"),
+        *[index[c][F.col(c)].cast("double").alias("label" if c == "fraudulent" else c) for c in FLAGS],
+        F.array(*map(F.lit, others)).cast(strings).alias("other_columns"),
+        F.array(*others).cast(strings).alias("other_values"))
+    return read_partitioned(spark, write_table(table, f"{path}/model_table"), table.schema)
+
+
+def posting_fraud_words(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed odds ratio of every word between fraudulent and genuine postings."""
+    fraud = F.col("fraudulent") == "1"
+    valid = materialize(validated_postings(spark, root).select(
+        "fraudulent", F.array_union(tokens_of("title"), tokens_of("description")).alias("words")))
+    n_fraud, n_all = scalar(valid, F.count(F.when(fraud, 1)), F.count(F.lit(1)))
+    words = (valid.select("fraudulent", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.count(F.when(fraud, 1)).alias("n_fraud"), F.count(F.when(~fraud, 1)).alias("n_genuine")))
+
+    def odds(n: str, total: int) -> Column:
+        return (F.col(n) + 0.5) / (F.lit(total) - F.col(n) + 0.5)
+
+    return words.withColumn("odds_ratio", odds("n_fraud", n_fraud) / odds("n_genuine", n_all - n_fraud))
+
+
 _VALID_CTE = ("valid AS (SELECT DISTINCT * FROM postings WHERE "
               + " AND ".join(f"coalesce({c} IN ('0', '1'), false)" for c in FLAGS) + ")")
 
@@ -147,3 +188,21 @@ POSTING_LOCATION_BREAKDOWN_SQL = f"""WITH {_VALID_CTE}, c AS (
 SELECT country, count(*) AS n_postings, count(*) FILTER (WHERE fraudulent = '1') AS n_fraudulent,
        count(*) FILTER (WHERE fraudulent = '1') / count(*) AS fraud_share
 FROM c GROUP BY country"""
+
+_TITLE_WORDS, _DESCRIPTION_WORDS = (tokens_sql(_CLEAN.format(x=c)) for c in ("title", "description"))
+_OTHERS = [c for c in POSTING_COLUMNS if c not in ("job_id", "title", "description", *FLAGS)]
+
+POSTING_MODEL_TABLE_SQL = f"""WITH {_VALID_CTE}, idx AS ({POSTING_FLAG_INDEX_SQL}),
+keep AS (SELECT {", ".join(f"count(*) FILTER ({c} IS NULL) <= 0.01 * count(*) AS {c}" for c in _OTHERS)} FROM valid)
+SELECT job_id, {_TITLE_WORDS} AS title_tokens, {_DESCRIPTION_WORDS} AS description_tokens,
+  {", ".join(f"(SELECT idx FROM idx WHERE column_name = '{c}' AND value = v.{c}) AS {'label' if c == 'fraudulent' else c}" for c in FLAGS)},
+  list_filter([{", ".join(f"CASE WHEN keep.{c} THEN '{c}' END" for c in _OTHERS)}], lambda x: x IS NOT NULL) AS other_columns,
+  list_transform(list_filter([{", ".join(f"{{'k': keep.{c}, 'v': v.{c}}}" for c in _OTHERS)}], lambda x: x.k), lambda x: x.v) AS other_values
+FROM valid v, keep"""
+
+POSTING_FRAUD_WORDS_SQL = f"""WITH {_VALID_CTE}, w AS (
+  SELECT fraudulent, unnest(list_distinct(list_concat({_TITLE_WORDS}, {_DESCRIPTION_WORDS}))) AS word FROM valid
+), n AS (SELECT word, count(*) FILTER (fraudulent = '1') AS n_fraud, count(*) FILTER (fraudulent = '0') AS n_genuine FROM w GROUP BY 1),
+total AS (SELECT count(*) FILTER (fraudulent = '1') AS f, count(*) FILTER (fraudulent = '0') AS g FROM valid)
+SELECT word, n_fraud, n_genuine,
+  ((n_fraud + 0.5) / (f - n_fraud + 0.5)) / ((n_genuine + 0.5) / (g - n_genuine + 0.5)) AS odds_ratio FROM n, total"""

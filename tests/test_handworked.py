@@ -176,11 +176,16 @@ def test_weighted_metrics(spark):
     from driftwood.operators import metrics
     rows = [(1.0, 1.0)] * 3 + [(0.0, 1.0)] + [(1.0, 0.0)] * 2 + [(0.0, 0.0)] * 4
     df = spark.createDataFrame(rows, "label double, prediction double")
-    m = metrics.weighted_metrics(df)
+    counts = metrics.confusion_counts(df)
+    m = metrics.weighted_metrics(**counts)
     # class 1: precision 3/4, recall 3/5, support 5; class 0: precision 4/6, recall 4/5, support 5
-    assert m["accuracy"] == pytest.approx(0.7)
+    assert metrics.binary_metrics_from_counts(**counts)["accuracy"] == pytest.approx(0.7)
+    assert m["harmonic"] == pytest.approx(2 * 0.7 / (m["weighted_precision"] + 0.7) * m["weighted_precision"])
     assert m["weighted_precision"] == pytest.approx((0.75 * 5 + (4 / 6) * 5) / 10)
     assert m["weighted_recall"] == pytest.approx(0.7)
+    never = metrics.weighted_metrics(tp=0, fp=0, fn=3, tn=1)
+    assert never["weighted_precision"] == pytest.approx(1 / 16) and never["weighted_recall"] == 0.25
+    assert metrics.weighted_metrics(0, 0, 0, 0)["harmonic"] is None
     cm = {(r["label"], r["prediction"]): r["n"] for r in metrics.confusion_matrix(df).collect()}
     assert cm == {(1.0, 1.0): 3, (0.0, 1.0): 1, (1.0, 0.0): 2, (0.0, 0.0): 4}
 
