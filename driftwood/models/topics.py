@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -15,17 +15,21 @@ from driftwood.models.tuning import grid, tune
 from driftwood.operators.metrics import area_under_roc
 from driftwood.operators.sampling import hash_split
 from driftwood.plans import tweets as TW
-from driftwood.runtime import run_dir
+from driftwood.runtime import materialize, run_dir
+from driftwood.sources.files import write_table
+from driftwood.sources.tables import read_table
 
 K_TOPICS, LDA_ITER, N_TERMS = 10, 10, 10
-VOCAB_LIMIT = 1 << 24
+#: The fitted models hold the vocabulary and a weight per topic and term on the
+#: driver: about 2.5 GB at this many terms. More are refused, never dropped.
+MOST_TERMS = 1 << 24
 SPLIT_SEED = 70
 
 
 def tfidf_pipeline() -> Pipeline:
     """Term counts over the full vocabulary, then ln((N + 1) / (df + 1)) weights."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=VOCAB_LIMIT, minDF=1.0),
+        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=MOST_TERMS, minDF=1.0),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=0),
     ])
 
@@ -33,6 +37,8 @@ def tfidf_pipeline() -> Pipeline:
 def fit_topics(docs: DataFrame, seed: int = 11):
     """Fit TF-IDF and a k-topic LDA model on ``docs``; returns (tfidf model, lda model)."""
     tf = tfidf_pipeline().fit(docs)
+    if len(tf.stages[0].vocabulary) >= MOST_TERMS:
+        raise ValueError(f"the documents hold {MOST_TERMS} different terms or more; the topic model cannot hold them")
     vec = tf.transform(docs).cache()
     lda = LDA(k=K_TOPICS, maxIter=LDA_ITER, featuresCol="tfidf", seed=seed, optimizer="online",
               subsamplingRate=1.0).fit(vec)
@@ -124,22 +130,42 @@ def tweet_topic_sentiment(spark: SparkSession, root: str, folds: int = 10, out:
 def topic_tables(docs: DataFrame, tf_model, lda_model, key: str = "tweet_id") -> dict[str, DataFrame]:
     """The tables a topic-model viewer needs, as DataFrames.
 
-    * ``topic_term``: (topic, term, weight), every term of every topic.
+    * ``topic_term``: (topic, term, weight, term_count), every term of every topic.
     * ``doc_topic``: (key, topic, weight) of valid mixtures.
     * ``doc_length``: (key, length) in tokens.
-    * ``term_frequency``: (term, term_count) over all documents.
     """
-    spark = SparkSession.getActiveSession()
     vocab = tf_model.stages[0].vocabulary
-    vocab_df = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
-    full = lda_model.describeTopics(max(len(vocab), 1))
-    topic_term = (full.select("topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("tw"))
-                  .select(F.col("topic").cast("int"), F.col("tw.termIndices").alias("idx"),
-                          F.col("tw.termWeights").alias("weight"))
-                  .join(vocab_df, on="idx", how="inner").select("topic", "term", "weight"))
+    frequency = docs.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
+    topic_term = topic_terms(tf_model, lda_model, max(len(vocab), 1)).drop("rank").join(frequency, "term")
     doc_topic = valid_mixtures(lda_model.transform(tf_model.transform(docs)), key)
     doc_length = docs.select(key, F.size("tokens").alias("length"))
-    term_frequency = (docs.select(F.explode("tokens").alias("term")).groupBy("term")
-                      .agg(F.count(F.lit(1)).alias("term_count")))
-    return {"topic_term": topic_term, "doc_topic": doc_topic, "doc_length": doc_length,
-            "term_frequency": term_frequency}
+    return {"topic_term": topic_term.select("topic", "term", "weight", "term_count"), "doc_topic": doc_topic,
+            "doc_length": doc_length}
+
+
+def fitted_tweets(spark: SparkSession, root: str) -> tuple[DataFrame, PipelineModel, LDAModel]:
+    """English tweets with tokens and score, stored once, and the topic model fitted on them."""
+    docs = materialize(TW.english_tweets(spark, root).select("tweet_id", "tokens", "score"))
+    return docs, *fit_topics(docs)
+
+
+def tweet_topic_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the three tables of a topic viewer for English tweets; returns the term weights."""
+    base = out or run_dir(spark, "tweet_topic_tables")
+    tables = topic_tables(*fitted_tweets(spark, root))
+    doc_topic = spark.read.parquet(write_table(tables["doc_topic"], f"{base}/doc_topic"))
+    lengths = tables["doc_length"].join(doc_topic.select("tweet_id").distinct(), "tweet_id", "left_semi")
+    write_table(lengths, f"{base}/doc_length")
+    return spark.read.parquet(write_table(tables["topic_term"], f"{base}/topic_term"))
+
+
+def tweet_topic_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each topic and the mood of its tweets, month by month."""
+    docs, tf, lda = fitted_tweets(spark, root)
+    written = read_table(spark, root, "tweets").select("tweet_id", "created_at").dropDuplicates(["tweet_id"])
+    month = F.trunc(F.to_date(F.to_utc_timestamp("created_at", F.current_timezone())), "month")  # in UTC
+    weights = valid_mixtures(lda.transform(tf.transform(docs)), "tweet_id")
+    tweets = docs.select("tweet_id", "score").join(written, "tweet_id").withColumn("month", month)
+    return (weights.join(tweets, "tweet_id").groupBy("month", "topic")
+            .agg(F.count(F.lit(1)).alias("n_tweets"), F.avg("weight").alias("share"),
+                 F.try_divide(F.sum(F.col("weight") * F.col("score")), F.sum("weight")).alias("mood")))

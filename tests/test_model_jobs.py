@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwood.models import recommend, topics, volatility
 from driftwood.operators import market as M
-from driftwood.plans import market
+from driftwood.plans import market, tweets
 from tests.conftest import data_root
 
 
@@ -64,6 +64,37 @@ def test_topic_laws(spark, root):
     assert per and all(r["k"] == 10 and abs(r["s"] - 1) <= 1e-6 for r in per)
 
 
+def test_topic_viewer_tables_hold_all_terms_and_the_same_tweets(spark, root, tmp_path):
+    table = topics.tweet_topic_tables(spark, root, str(tmp_path))
+    assert table.columns == ["topic", "term", "weight", "term_count"]
+    terms = {(r["term"], r["term_count"]) for r in tweets.tweet_vocabulary_stats(spark, root).collect()}
+    for k in range(10):
+        own = table.filter(F.col("topic") == k).collect()
+        assert {(r["term"], r["term_count"]) for r in own} == terms and len(own) == len(terms)
+        assert all(r["weight"] > 0 for r in own) and sum(r["weight"] for r in own) == pytest.approx(1, abs=1e-6)
+    shares, lengths = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("doc_topic", "doc_length"))
+    assert {r[0] for r in shares.select("tweet_id").collect()} == {r[0] for r in lengths.select("tweet_id").collect()}
+    tokens = {r["tweet_id"]: len(r["tokens"]) for r in tweets.tweet_text_clean(spark, root).collect()}
+    assert all(tokens[r["tweet_id"]] == r["length"] for r in lengths.collect())
+
+
+def test_topic_trends_add_up_to_the_months_mood(spark, root):
+    got = topics.tweet_topic_trends(spark, root)
+    assert got.columns == ["month", "topic", "n_tweets", "share", "mood"]
+    english = tweets.english_tweets(spark, root).select("tweet_id", "score")
+    written = spark.read.parquet(f"{root}/tweets.parquet").select("tweet_id", "created_at").distinct()
+    mean = {r["m"]: (r["n"], r["s"]) for r in english.join(written, "tweet_id").groupBy(
+        F.trunc(F.to_date("created_at"), "month").alias("m")).agg(F.count("*").alias("n"), F.avg("score").alias("s")).collect()}
+    months = {}
+    for r in got.collect():
+        months.setdefault(r["month"], []).append(r)
+    assert set(months) == set(mean)
+    for month, rows in months.items():
+        assert len(rows) == 10 and {r["n_tweets"] for r in rows} == {mean[month][0]}
+        assert sum(r["share"] for r in rows) == pytest.approx(1, abs=1e-6)
+        assert sum(r["share"] * (r["mood"] or 0) for r in rows) == pytest.approx(mean[month][1], abs=1e-5)
+
+
 def test_volatility_leaderboards(spark, root):
     reg = volatility.volatility_regression(spark, root, models=["linear", "tree"])
     assert reg.columns == ["model", "rmse", "mae", "r2", "best_params", "n_train", "n_test", "n_skipped"]

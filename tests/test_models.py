@@ -126,7 +126,14 @@ def test_topic_tables(spark):
     tt = t["topic_term"].groupBy("topic").agg(F.sum("weight").alias("s"), F.count(F.lit(1)).alias("n")).collect()
     assert len(tt) == 10 and all(abs(r["s"] - 1) < 1e-6 and r["n"] == 12 for r in tt)
     assert t["doc_length"].filter("length = 5").count() == 30
-    assert t["term_frequency"].agg(F.sum("term_count")).first()[0] == 150
+    assert t["topic_term"].filter("topic = 3").agg(F.sum("term_count")).first()[0] == 150
+
+
+def test_too_many_terms_are_refused_not_dropped(spark, monkeypatch):
+    monkeypatch.setattr(TP, "MOST_TERMS", 4)
+    docs = spark.createDataFrame([("a", ["b", "c", "d", "e", "f"])], "tweet_id string, tokens array<string>")
+    with pytest.raises(ValueError, match="4 different terms"):
+        TP.fit_topics(docs)
 
 
 def test_network_size_for_fraud_layers(spark):
