@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
+from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,14 +137,31 @@ PRESETS = {
 }
 
 
-def volatility_weighted_boosting(spark: SparkSession, root: str, max_trees: int = 40,
-                                 out: str | None = None) -> DataFrame:
-    """Boosted trees weighted by 1 / target^2, two presets, trees chosen on validation rows.
+#: Share by which the validation error must still fall for more trees to be worth it.
+STILL_FALLING = 0.03
+
 
-    Each preset is fitted with ``max_trees`` trees; the validation error
-    after every tree picks the count, and the model is refitted with that
-    many trees (same seed) before scoring validation and test rows.
+def boosted_trees(train: DataFrame, valid: DataFrame, settings: dict, first_trees: int) -> GBTRegressionModel:
+    """Weighted boosted trees, as many as give the least validation error.
+
+    The number of trees doubles as long as the last quarter of them still
+    lowers the error by more than ``STILL_FALLING``. Equal seeds repeat the
+    earlier trees, so this is one ever longer sequence.
     """
+    trees = first_trees
+    while True:
+        gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=trees, **settings)
+        model = gbt.fit(train)
+        losses = model.evaluateEachIteration(valid, "squared")
+        if min(losses) >= (1 - STILL_FALLING) * min(losses[:-(-3 * trees // 4)]):
+            best = losses.index(min(losses)) + 1
+            return model if best == trees else gbt.setMaxIter(best).fit(train)
+        trees *= 2
+
+
+def volatility_weighted_boosting(spark: SparkSession, root: str, first_trees: int = 20,
+                                 out: str | None = None) -> DataFrame:
+    """Boosted trees weighted by 1 / target^2, two presets, their number chosen on validation rows."""
     base = out or run_dir(spark, "volatility_boosting")
     table = feature_table(spark, root, f"{base}/features").filter(F.col("target") != 0)
     table = table.withColumn("weight", F.lit(1.0) / (F.col("target") * F.col("target")))
@@ -166,13 +183,9 @@ def volatility_weighted_boosting(spark: SparkSession, root: str, max_trees: int
     valid = tv.filter(F.col("part") == "valid").drop("part").cache()
     rows = []
     for preset, cfg in PRESETS.items():
-        gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_trees, **cfg)
-        first = gbt.fit(train)
-        losses = first.evaluateEachIteration(valid, "squared")
-        n_trees = int(min(range(len(losses)), key=lambda i: losses[i])) + 1
-        model = gbt.copy().setMaxIter(n_trees).fit(train) if n_trees < max_trees else first
-        model.write().overwrite().save(f"{base}/models/preset_{preset}")
-        rows.append((preset, rmspe(model.transform(valid)), rmspe(model.transform(test)), n_trees))
+        model = boosted_trees(train, valid, cfg, first_trees)
+        save_model(model, f"{base}/models/preset_{preset}")
+        rows.append((preset, rmspe(model.transform(valid)), rmspe(model.transform(test)), model.getNumTrees))
     for d in (test, train, valid):
         d.unpersist()
     board = spark.createDataFrame(rows, "preset int, rmspe_valid double, rmspe_test double, n_trees int")

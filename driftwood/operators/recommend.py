@@ -147,6 +147,28 @@ def blend(a, b, weight_b: float):
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(mixed)
 
 
+def explained(recommended: DataFrame, ratings: DataFrame, sims: DataFrame, movies: DataFrame, min_score: float = 0.95,
+              min_strength: int = 10) -> DataFrame:
+    """``recommended`` (user, rank, item) with the most similar item that the user liked.
+
+    A user likes an item rated no worse than the mean of their ratings. Liked
+    items meet the user's few recommendations first and only then the table of
+    similar pairs, so popular items do not multiply.
+    """
+    because = F.col("because_movie_id")
+    means = ratings.groupBy(USER).agg(F.avg(RATING).alias("mean"))
+    liked = (ratings.join(means, USER).filter(F.col(RATING) >= F.col("mean"))
+             .select(USER, F.col(ITEM).alias("because_movie_id"), F.col(RATING).alias("because_rating")))
+    strong = sims.filter((F.col("score") > min_score) & (F.col("strength") > min_strength))
+    pairs = (recommended.select(USER, "rank", ITEM).join(liked, USER)
+             .withColumn("movie_a", F.least(ITEM, because)).withColumn("movie_b", F.greatest(ITEM, because)).join(strong, ["movie_a", "movie_b"]))
+    best = F.max(F.struct("score", "strength", (-because).alias("least"), "because_rating", "because_movie_id")).alias("best")
+    found = pairs.groupBy(USER, "rank").agg(best).select(USER, "rank", "best.because_movie_id", "best.because_rating", "best.score")
+    titles = movies.select(F.col(ITEM).alias("because_movie_id"), F.col("title").alias("because_title"))
+    return (recommended.select(USER, "rank", ITEM).join(found, [USER, "rank"], "left").join(titles, "because_movie_id", "left")
+            .select(USER, "rank", ITEM, "because_movie_id", "because_title", "because_rating", "score"))
+
+
 def genre_pair_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Lift of every two different genres, over the movies that list both and the users who rated both.
 

@@ -1,12 +1,16 @@
 """End-to-end model jobs on the smallest tables: columns and stated laws."""
 
 import os
+from collections import Counter
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from driftwood.models import recommend, topics, volatility
 from driftwood.operators import market as M
+from driftwood.operators import recommend as R
+from driftwood.operators.metrics import regression_metrics
 from driftwood.plans import market, tweets
 from tests.conftest import data_root
 
@@ -50,6 +54,44 @@ def test_top_recommendation_laws(spark, root):
         assert all(a[1] >= b[1] for a, b in zip(lst, lst[1:]))
 
 
+def test_backtest_ranks_equal_full_lists(spark, tmp_path):
+    """Places among all candidates, worked out user by user."""
+    folder = os.path.join(data_root(), "sf0.01")
+    rows = recommend.recommendation_backtest(spark, folder, out=str(tmp_path)).collect()
+    movies = {r["movie_id"] for r in spark.read.parquet(f"{folder}/movies.parquet").collect()}
+    by_user, counts = {}, Counter()
+    for r in recommend.MV.ingested_ratings(spark, folder).collect():
+        by_user.setdefault(r["user_id"], []).append((r["rated_at"], r["movie_id"], r["rating"]))
+    for own in by_user.values():
+        own.sort()
+        counts.update(m for _, m, _ in (own[:-1] if len(own) > 1 else own))
+    by_user = {u: own for u, own in by_user.items() if len(own) > 1}
+    assert {r["user_id"] for r in rows} == set(by_user)
+    popular = sorted(movies, key=lambda m: (-counts[m], m))
+    for r in rows:
+        *train, (_, movie, rating) = by_user[r["user_id"]]
+        seen = {m for _, m, _ in train}
+        first = [m for m in popular if m not in seen][:10]
+        assert (r["hidden_movie_id"], r["hidden_rating"]) == (movie, rating)
+        assert r["popularity_rank"] == (first.index(movie) + 1 if movie in first else None)
+        assert (r["predicted"] is None) == (counts[movie] == 0)
+    shares = spark.read.parquet(f"{tmp_path}/hit_rates").first()
+    assert shares["popularity_rank_share"] == sum(r["popularity_rank"] is not None for r in rows) / len(rows)
+
+
+def test_explanations_name_the_most_similar_liked_movie(spark):
+    """Made-up ratings: user 1 likes movies 1 and 2, not 3."""
+    ratings = spark.createDataFrame([(1, 1, 4.0), (1, 2, 5.0), (1, 3, 1.0), (2, 1, 3.0)], "user_id long, movie_id long, rating double")
+    recs = spark.createDataFrame([(1, 1, 9, 5.0), (1, 2, 8, 4.0), (1, 3, 7, 4.0), (2, 1, 9, 1.0)],
+                                 "user_id long, rank int, movie_id long, predicted double")
+    sims = spark.createDataFrame([(1, 9, 0.97, 20), (2, 9, 0.97, 20), (3, 9, 0.99, 50), (1, 8, 0.96, 30), (2, 8, 0.96, 31),
+                                  (1, 7, 0.99, 10), (2, 7, 0.95, 90)], "movie_a long, movie_b long, score double, strength long")
+    movies = spark.createDataFrame([(2, "Two ")], "movie_id long, title string")
+    got = sorted(map(tuple, R.explained(recs, ratings, sims, movies).collect()))
+    assert got == [(1, 1, 9, 1, None, 4.0, 0.97), (1, 2, 8, 2, "Two ", 5.0, 0.96), (1, 3, 7, None, None, None, None),
+                   (2, 1, 9, 1, None, 3.0, 0.97)]
+
+
 def test_topic_laws(spark, root):
     t = topics.tweet_topics(spark, root).collect()
     assert len(t) == 100
@@ -99,9 +141,31 @@ def test_volatility_leaderboards(spark, root):
     reg = volatility.volatility_regression(spark, root, models=["linear", "tree"])
     assert reg.columns == ["model", "rmse", "mae", "r2", "best_params", "n_train", "n_test", "n_skipped"]
     assert {r["model"] for r in reg.collect()} == {"linear", "tree"}
-    boost = volatility.volatility_weighted_boosting(spark, root, max_trees=5)
+    boost = volatility.volatility_weighted_boosting(spark, root, first_trees=4)
     assert boost.columns == ["preset", "rmspe_valid", "rmspe_test", "n_trees"]
-    assert all(1 <= r["n_trees"] <= 5 for r in boost.collect())
+    assert all(r["n_trees"] >= 1 for r in boost.collect())
+
+
+def test_validation_error_alone_ends_the_growth_of_trees(spark):
+    label = 1 + 4 * F.col("x") + F.rand(4) / 2
+    rows = spark.range(400).withColumn("x", F.rand(3)).withColumn("label", label).withColumn("weight", F.lit(1.0))
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows).coalesce(1).cache()
+    train, valid = rows.filter("id % 4 > 0"), rows.filter("id % 4 = 0")
+    slow = volatility.boosted_trees(train, valid, dict(stepSize=0.3, maxDepth=1, seed=1), first_trees=30)
+    assert slow.getNumTrees > 40
+    fast = volatility.boosted_trees(train, valid, dict(stepSize=1.0, maxDepth=5, seed=1), first_trees=30)
+    assert fast.getNumTrees < 30
+
+
+def test_tree_regressors_beat_the_mean(spark):
+    rows = spark.range(300).withColumn("x", F.rand(5)).withColumn("label", F.when(F.col("x") > 0.5, 3.0).otherwise(1.0) + F.col("x"))
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows).cache()
+    train, test = data.filter("id % 3 > 0"), data.filter("id % 3 = 0")
+    spread = test.agg(F.stddev_pop("label")).first()[0]
+    for name in ("gbt", "forest"):
+        make, params = volatility.REGRESSORS[name]
+        model = make().copy({make().getParam(k): v[0] for k, v in params.items()}).fit(train)
+        assert regression_metrics(model.transform(test))["rmse"] < spread / 3
 
 
 def test_rating_model_outputs(spark, root):

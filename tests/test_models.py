@@ -61,24 +61,29 @@ def _low_rank_ratings(spark, users=60, items=40, seed=4):
     rows = []
     for i in range(users):
         for j in rnd.sample(range(items), 25):
-            rows.append((i, j, 3.0 + 1.5 * u[i] * v[j]))
+            rows.append((i - 2**62, 2**40 * j, 3.0 + 1.5 * u[i] * v[j]))  # ids beyond 32 bits
     return spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
 
 
 def test_als_beats_the_mean_and_recommends_unrated(spark):
     ratings = _low_rank_ratings(spark)
-    train = ratings.filter(F.pmod(F.col("user_id") + F.col("movie_id"), F.lit(5)) != 0)
-    test = ratings.filter(F.pmod(F.col("user_id") + F.col("movie_id"), F.lit(5)) == 0)
+    train = ratings.filter(F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5)) != 0)
+    test = ratings.filter(F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5)) == 0)
     model = RM.fit_als(train)
     pred = RM.als_predictions(model, test)
     m = regression_metrics(pred, "rating", "prediction")
     mean = train.agg(F.avg("rating")).first()[0]
     base = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     assert m["rmse"] < base
-    recs = RM.top_unrated(model, train, 10)
+    catalogue = spark.range(5, 45).select((F.col("id") * 2**40).alias("movie_id"))
+    recs = RM.top_unrated(model, train, catalogue, 10)
     rated = {(r["user_id"], r["movie_id"]) for r in train.collect()}
     got = recs.collect()
-    assert not any((r["user_id"], r["movie_id"]) in rated for r in got)
+    assert not any((r["user_id"], r["movie_id"]) in rated or r["movie_id"] < 5 * 2**40 for r in got)
+    full = RM.filled_up(recs, train, catalogue, 25)
+    left = {u: 40 - len({m for v, m in rated if v == u and m >= 5 * 2**40}) for u, _ in rated}
+    assert {r["user_id"]: r["n"] for r in full.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank")).collect()} == {
+        u: min(10, n - 5) + 5 for u, n in left.items()}
     by_user = {}
     for r in got:
         by_user.setdefault(r["user_id"], []).append((r["rank"], r["predicted"]))
