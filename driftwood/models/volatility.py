@@ -9,10 +9,10 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressionModel, GB
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from driftwood.models.tuning import best_params_text, grid, tune
 from driftwood.operators import market as M
+from driftwood.operators.columns import cast_columns, select_features
 from driftwood.operators.metrics import regression_metrics, rmspe
 from driftwood.operators.sampling import hash_split, multi_split, split_by_group
 from driftwood.runtime import run_dir
@@ -29,22 +29,13 @@ def feature_table(spark: SparkSession, root: str, out: str) -> DataFrame:
     feats = M.volatility_features(read_table(spark, root, "order_book"), read_table(spark, root, "trades"),
                                   read_table(spark, root, "vol_targets"))
     write_table(feats, out)
-    stored = spark.read.parquet(out)
-    cols = []
-    for f in stored.schema.fields:
-        if f.name in ("row_id",):
-            cols.append(F.col(f.name))
-        elif f.name in KEYS:
-            cols.append(F.col(f.name).cast("long"))
-        else:
-            cols.append(F.col(f.name).cast("double").alias(f.name))
-    return stored.select(*cols)
+    stored = cast_columns(spark.read.parquet(out), KEYS, "long")
+    return cast_columns(stored, feature_columns(stored, [*KEYS, "row_id"]), "double")
 
 
 def feature_columns(df: DataFrame, exclude: list[str]) -> list[str]:
     """Numeric columns except ``exclude``, in name order."""
-    return sorted(f.name for f in df.schema.fields
-                  if f.name not in exclude and isinstance(f.dataType, T.NumericType))
+    return select_features(df, exclude)[1]
 
 
 REGRESSORS = {

@@ -1,45 +1,12 @@
-"""Column-level operators: projection, ranges, bulk casts, recodes, unions, top-n."""
+"""Bulk casts, feature selection and top-n lists."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
-            rename: dict[str, str] | None = None, prefix: str = "", suffix: str = "",
-            untouched: list[str] | None = None) -> DataFrame:
-    """One ``select``: keep or drop columns, rename some, then add a prefix or suffix.
-
-    Columns in ``untouched`` (such as join keys) keep their names.
-    """
-    cols = keep if keep is not None else [c for c in df.columns if c not in (drop or [])]
-    rename = rename or {}
-    untouched = set(untouched or [])
-    out = []
-    for c in cols:
-        name = rename.get(c, c)
-        if c not in untouched:
-            name = f"{prefix}{name}{suffix}"
-        out.append(F.col(f"`{c}`").alias(name))
-    return df.select(*out)
-
-
-def filter_range(df: DataFrame, col: str, lo=None, hi=None, lo_strict: bool = False,
-                 hi_strict: bool = False) -> DataFrame:
-    """Rows with ``col`` within [lo, hi] (or open ends with the strict flags); null fails."""
-    c = F.col(col)
-    cond = c.isNotNull()
-    if lo is not None:
-        cond = cond & ((c > lo) if lo_strict else (c >= lo))
-    if hi is not None:
-        cond = cond & ((c < hi) if hi_strict else (c <= hi))
-    return df.filter(cond)
-
-
 def cast_columns(df: DataFrame, cols: list[str], dtype: str = "double") -> DataFrame:
     """Cast ``cols`` in one projection; values that do not parse become null."""
     wanted = set(cols)
@@ -47,16 +14,6 @@ def cast_columns(df: DataFrame, cols: list[str], dtype: str = "double") -> DataF
                        for c in df.columns])
 
 
-def recode(col, mapping: dict, default=None) -> Column:
-    """Map values through ``mapping``; others keep their value (or take ``default``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(c == F.lit(k), F.lit(v)) if expr is None else expr.when(c == F.lit(k), F.lit(v))
-    fallback = c if default is None else F.lit(default)
-    return fallback if expr is None else expr.otherwise(fallback)
-
-
 def select_features(df: DataFrame, exclude: list[str], sort: bool = True) -> tuple[list[str], list[str]]:
     """(string columns, numeric columns) other than ``exclude``, by name when ``sort``."""
     strings = [f.name for f in df.schema.fields if f.name not in exclude and isinstance(f.dataType, T.StringType)]
@@ -64,11 +21,6 @@ def select_features(df: DataFrame, exclude: list[str], sort: bool = True) -> tup
     return (sorted(strings), sorted(numbers)) if sort else (strings, numbers)
 
 
-def union_all(*dfs: DataFrame, allow_missing: bool = False) -> DataFrame:
-    """Bag union of several frames by column name."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), dfs)
-
-
 def top_n(df: DataFrame, order: list, n: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``n`` rows of a total order (a distributed take-ordered), ranked 1..n."""
     top = df.orderBy(*order).limit(n)
@@ -76,13 +28,3 @@ def top_n(df: DataFrame, order: list, n: int, rank_col: str | None = "rank") ->
         return top
     # the window sorts at most n rows
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def head(df: DataFrame, n: int, order: list) -> DataFrame:
-    """First ``n`` rows in a stated order, so the result does not depend on partitioning."""
-    return df.orderBy(*order).limit(n)
-
-
-def distinct_keys(df: DataFrame, *cols: str) -> DataFrame:
-    """Distinct values of the key columns."""
-    return df.select(*cols).distinct()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.text import (clean_sentences, clean_words, content_tokens,
                                       period_label, period_start, year_from_path)
+from driftwood.operators.columns import top_n
 
 
 def clean_corpus(texts: DataFrame) -> DataFrame:
@@ -50,6 +51,24 @@ def word_spikes(stats: DataFrame, counts: DataFrame, width: int = 4, skip_years:
             .select("period", "compare_year", "word", "mean", "stddev", "count"))
 
 
+def spike_sources(spikes: DataFrame, corpus: DataFrame, sents: DataFrame) -> DataFrame:
+    """The files behind every spike: the word's occurrences, their share and the first sentence that holds it.
+
+    Words and files are narrowed to those of the spikes before sentences are
+    compared, and only the earliest sentence of a file travels.
+    """
+    files = (corpus.join(spikes.select(F.col("compare_year").alias("year")).distinct(), "year", "left_semi")
+             .select("path", F.col("year").alias("compare_year"), F.explode(content_tokens("clean_text")).alias("word"))
+             .groupBy("path", "compare_year", "word").agg(F.count(F.lit(1)).alias("n")))
+    found = files.join(spikes.select("period", "word", "compare_year", "count"), ["compare_year", "word"])
+    said = (sents.join(found.select("path").distinct(), "path", "left_semi")
+            .select("path", "pos", "sentence", F.explode(F.array_distinct(F.split("sentence", " "))).alias("word"))
+            .join(spikes.select("word").distinct(), "word", "left_semi")
+            .groupBy("path", "word").agg(F.min_by("sentence", "pos").alias("quote")))
+    return found.join(said, ["path", "word"], "left").select(
+        "period", "word", "path", "compare_year", "n", (F.col("n") / F.col("count")).alias("share"), "quote")
+
+
 def sentences(texts: DataFrame) -> DataFrame:
     """Cleaned sentences: (path, pos, sentence), pos counting every piece of the split."""
     pieces = texts.select("path", F.posexplode(
@@ -159,6 +178,4 @@ def pair_lift(pairs: DataFrame, marginals: DataFrame, min_lift: float = 3.0,
 def top_pairs(pairs: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest pair counts, ties by left then right; rank 1..n."""
     order = [F.col("pair_count").desc(), F.col("left").asc(), F.col("right").asc()]
-    top = pairs.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "left", "right", "pair_count")
+    return top_n(pairs, order, n).select("rank", "left", "right", "pair_count")

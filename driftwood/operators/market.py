@@ -264,6 +264,39 @@ def quotes_before_trades(trades: DataFrame, book: DataFrame) -> DataFrame:
                           placed.alias("placed"))
 
 
+BARS, BAR_SECONDS = 10, 60
+
+
+def minute_bars(trades: DataFrame, book: DataFrame) -> DataFrame:
+    """Ten one-minute bars for every bucket with trades or quotes, without gaps.
+
+    A quote stands until the bucket's next one; it is cut at full minutes, so
+    a minute's mean spread weighs each quote by the seconds that it stood.
+    Minutes without trades repeat the last earlier price.
+    """
+    minute = F.floor(F.col("seconds_in_bucket") / BAR_SECONDS).cast("int").alias("minute")
+    volume = F.sum("size").alias("volume")
+    traded = dedupe_ticks(trades).groupBy(*BUCKET, minute).agg(
+        F.min_by("price", "seconds_in_bucket").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "seconds_in_bucket").alias("close"), F.count(F.lit(1)).alias("n_trades"), volume,
+        F.try_divide(F.sum(F.col("price") * F.col("size")), F.sum("size")).alias("vwap"))
+    start, end = F.col("seconds_in_bucket"), F.col("end")
+    until = F.coalesce(F.lead("seconds_in_bucket").over(_bucket_window()), F.lit(BARS * BAR_SECONDS))
+    minutes = F.sequence(F.floor(start / BAR_SECONDS).cast("int"), F.floor((end - 1) / BAR_SECONDS).cast("int"))
+    stood = F.least(end, (F.col("minute") + 1) * BAR_SECONDS) - F.greatest(start, F.col("minute") * BAR_SECONDS)
+    quoted = (dedupe_ticks(book).withColumn("end", until).withColumn("minute", F.explode(minutes))
+              .groupBy(*BUCKET, "minute").agg(
+                  F.max_by("bid_price1", start).alias("bid"), F.max_by("ask_price1", start).alias("ask"),
+                  F.try_divide(F.sum((F.col("ask_price1") - F.col("bid_price1")) * stood), F.sum(stood)).alias("mean_spread")))
+    found = traded.join(quoted, [*BUCKET, "minute"], "full")
+    grid = found.select(*BUCKET).distinct().withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(BARS - 1))))
+    before = Window.partitionBy(*BUCKET).orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bars = (grid.join(found, [*BUCKET, "minute"], "left").fillna(0, subset=["n_trades", "volume"])
+            .withColumn("last_price", F.last("close", ignorenulls=True).over(before)))
+    prices = [F.coalesce(c, "last_price").alias(c) for c in ("open", "high", "low", "close")]
+    return bars.select(*BUCKET, "minute", *prices, "n_trades", "volume", "vwap", "bid", "ask", "mean_spread")
+
+
 def feature_drift(buckets: DataFrame, features: list[str], blocks: int = 10) -> DataFrame:
     """Count, mean and deviation of each feature per stock and block of time_id, beside those of the whole stock.
 

@@ -120,6 +120,11 @@ def trade_quote_match(spark: SparkSession, root: str) -> DataFrame:
         *B, "seconds_in_bucket", "price", "quote_second", "bid_price1", "ask_price1", "effective_spread", "placed")
 
 
+def market_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute price bars with standing quotes, ten per bucket."""
+    return M.minute_bars(_trades(spark, root), _book(spark, root))
+
+
 def bucket_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of twelve volatility features per stock and tenth of the time ids."""
     targets = read_table(spark, root, "vol_targets").select(*B).distinct()
@@ -329,3 +334,17 @@ s AS (SELECT stock_id, feature, avg(v) AS stock_mean, stddev_samp(v) AS stock_st
 SELECT stock_id, CAST(block AS INTEGER) AS block, feature, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std,
        any_value(stock_mean) AS stock_mean, any_value(stock_std) AS stock_std
 FROM long JOIN s USING (stock_id, feature) GROUP BY stock_id, block, feature"""
+
+MARKET_MINUTE_BARS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trades), q AS (SELECT DISTINCT stock_id, time_id, seconds_in_bucket AS s, bid_price1, ask_price1 FROM order_book),
+grid AS (SELECT stock_id, time_id, CAST(second AS INTEGER) AS second FROM (SELECT stock_id, time_id FROM t UNION SELECT stock_id, time_id FROM q), range(600) r(second)),
+standing AS (SELECT g.*, q.bid_price1, q.ask_price1 FROM grid g ASOF LEFT JOIN q
+  ON g.stock_id = q.stock_id AND g.time_id = q.time_id AND g.second >= q.s),
+quoted AS (SELECT stock_id, time_id, second // 60 AS minute, arg_max(bid_price1, second) AS bid, arg_max(ask_price1, second) AS ask,
+  avg(ask_price1 - bid_price1) AS mean_spread FROM standing GROUP BY ALL),
+traded AS (SELECT stock_id, time_id, seconds_in_bucket // 60 AS minute, arg_min(price, seconds_in_bucket) AS open, max(price) AS high,
+  min(price) AS low, arg_max(price, seconds_in_bucket) AS close, count(*) AS n, sum(size) AS v, sum(price * size) / sum(size) AS vwap FROM t GROUP BY ALL),
+bars AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY stock_id, time_id ORDER BY minute) AS p
+  FROM quoted LEFT JOIN traded USING (stock_id, time_id, minute))
+SELECT stock_id, time_id, CAST(minute AS INTEGER) AS minute, coalesce(open, p) AS open, coalesce(high, p) AS high, coalesce(low, p) AS low,
+  coalesce(close, p) AS close, coalesce(n, 0) AS n_trades, coalesce(v, 0)::BIGINT AS volume, vwap, bid, ask, mean_spread FROM bars"""

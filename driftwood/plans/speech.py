@@ -136,6 +136,11 @@ def word_spikes(spark: SparkSession, root: str) -> DataFrame:
     return corpus.word_spikes(corpus.period_stats(counts), counts)
 
 
+def word_spike_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every word spike with the speeches behind it and a quotation from each."""
+    return corpus.spike_sources(materialize(word_spikes(spark, root)), _corpus(spark, root), speech_sentences(spark, root))
+
+
 def _sentence_words(spark: SparkSession, root: str) -> DataFrame:
     """Word counts of every sentence, tokenised once for all that is counted from them."""
     return materialize(corpus.sentence_bags(corpus.sentences(read_table(spark, root, "speech_texts"))))
@@ -241,3 +246,14 @@ def speech_word_heavy_hitters(spark: SparkSession, root: str, n: int = 100,
     words = (_corpus(spark, root).filter(F.col("year") >= 2009)
              .select(F.explode(content_tokens("clean_text")).alias("word")))
     return heavy_hitters(words, "word", n, capacity).select(F.col("value").alias("word"), "est_count")
+
+WORD_SPIKE_SOURCES_SQL = f"""WITH {_CORPUS_CTE}, {_SENTENCE_CTE}, spikes AS ({WORD_SPIKES_SQL}), files AS (
+  SELECT path, year, w AS word, count(*) AS n
+  FROM (SELECT path, year, unnest({tokens_sql('clean_text')}) AS w FROM corpus) GROUP BY ALL
+), said AS (
+  SELECT path, w AS word, arg_min(sentence, pos) AS quote
+  FROM (SELECT path, pos, sentence, unnest(string_split(sentence, ' ')) AS w FROM sents) GROUP BY ALL
+)
+SELECT s.period, s.word, f.path, s.compare_year, f.n, f.n / s.count AS share, said.quote
+FROM spikes s JOIN files f ON f.word = s.word AND f.year = s.compare_year
+LEFT JOIN said ON said.path = f.path AND said.word = s.word"""

@@ -36,6 +36,11 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(f"{table}/rows").join(first, on=["batch", "attempt"], how="left_semi")
 
 
+def earlier_batches(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
+    """What a table held before a batch, so that a replayed batch sees the same as the first time."""
+    return read_batches(spark, table, schema).filter(F.col("batch") < batch_id)
+
+
 def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its latest batch (update-mode snapshots)."""
     cols = [c for c in changes.columns if c not in keys + ["batch", "attempt"]]

@@ -1,4 +1,4 @@
-"""The streaming jobs: hourly tweet sentiment, bucket volatility, movie stats, posting checks.
+"""The streaming jobs: tweet sentiment, bucket volatility, movie stats, posting checks and fraud scores.
 
 Each ``*_stream`` function starts a query over ``source`` (a folder that
 receives Parquet files), with checkpoint and output folders under
@@ -9,19 +9,18 @@ later call with the same ``out`` resumes from the checkpoint. Each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from driftwood.functions.text import clean_tweet, split_tokens
+from driftwood.models.fraud import FLAG_FEATURES, posting_features
 from driftwood.operators import annotate, quality
 from driftwood.operators.recommend import valid_rating
 from driftwood.plans.postings import FLAG_DOMAIN
+from driftwood.sources.models import load_model
 from driftwood.sources.tables import SCHEMAS
-from driftwood.streaming.changelog import latest_by_key, read_batches, run, write_batch
+from driftwood.streaming.changelog import earlier_batches, latest_by_key, read_batches, run, write_batch
 
 LATENESS = "3 days"
 
@@ -113,65 +112,45 @@ def read_bucket_volatility(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ratings
 
-PAIR_STATE = "rated_at timestamp, rating double"
-CHANGE_SCHEMA = "user_id long, movie_id long, rating double, rated_at timestamp, d_n long, d_sum double"
-PAIR_SCHEMA = "user_id long, movie_id long, rating double, rated_at timestamp"
+PAIR_SCHEMA = "user_id long, movie_id long, rated_at timestamp, rating double"
 DELTA_SCHEMA = "movie_id long, d_n long, d_sum double"
 
 
-def _merge_pair(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep a pair's winning (latest, then largest) rating; emit the change it makes to its movie."""
-    best = None
-    old = None
-    if state.exists:
-        old = state.get
-        best = (old[0], old[1])
-    for pdf in batches:
-        for at, r in zip(pdf["rated_at"], pdf["rating"]):
-            cand = (pd.Timestamp(at), float(r))
-            if best is None or (cand[0], cand[1]) > (pd.Timestamp(best[0]), best[1]):
-                best = cand
-    if best is None:
-        return
-    if old is not None and pd.Timestamp(old[0]) == pd.Timestamp(best[0]) and float(old[1]) == best[1]:
-        return
-    state.update((pd.Timestamp(best[0]).to_pydatetime(), best[1]))
-    d_n = 0 if old is not None else 1
-    d_sum = best[1] - (float(old[1]) if old is not None else 0.0)
-    yield pd.DataFrame({"user_id": [int(key[0])], "movie_id": [int(key[1])], "rating": [best[1]],
-                        "rated_at": [pd.Timestamp(best[0])], "d_n": [d_n], "d_sum": [d_sum]})
+def best_ratings(events: DataFrame, name: str) -> DataFrame:
+    """The latest, then largest, rating of every (user, movie) pair as a struct."""
+    return events.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias(name))
 
 
 def movie_stats_stream(spark: SparkSession, source: str, out: str, max_files: int = 1,
                        available_now: bool = True):
     """Per-movie counts and means of each pair's latest valid rating, as events arrive.
 
-    Invalid events go to a quarantine table. The pair state keeps the
-    winning rating; when it changes, the pair emits the difference it
-    makes to its movie's count and sum, and each batch appends those
-    differences summed per movie.
+    Invalid events go to a quarantine table. Each batch is reduced to one
+    rating per pair and compared with what the pair table holds. Pairs that
+    change are appended there, with the differences they make to their movies'
+    counts and sums. The tables are the only memory; the stream keeps no state.
     """
     r = _source(spark, "ratings", source, max_files)
-
     valid = r.filter(valid_rating()).select("user_id", "movie_id", "rated_at", "rating")
-    changes = valid.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _merge_pair, CHANGE_SCHEMA, PAIR_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.select("user_id", "movie_id", "rating", "rated_at"), f"{out}/pair_changes", batch_id)
-        per_movie = batch.groupBy("movie_id").agg(F.sum("d_n").alias("d_n"), F.sum("d_sum").alias("d_sum"))
-        write_batch(per_movie, f"{out}/movie_deltas", batch_id)
-        batch.unpersist()
+        known = earlier_batches(batch.sparkSession, f"{out}/pair_changes", PAIR_SCHEMA, batch_id)
+        changed = (best_ratings(batch, "new").join(best_ratings(known, "old"), ["user_id", "movie_id"], "left")
+                   .filter(F.col("old").isNull() | (F.col("new") > F.col("old"))).persist())
+        write_batch(changed.select("user_id", "movie_id", "new.*"), f"{out}/pair_changes", batch_id)
+        more = F.col("new.rating") - F.coalesce("old.rating", F.lit(0.0))
+        write_batch(changed.groupBy("movie_id").agg(F.count(F.when(F.col("old").isNull(), 1)).alias("d_n"), F.sum(more).alias("d_sum")),
+                    f"{out}/movie_deltas", batch_id)
+        changed.unpersist()
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/quarantine", batch_id)
 
-    bad = r.filter(~valid_rating() | F.col("rating").isNull())
+    bad = r.filter(~valid_rating())
     qw = (bad.writeStream.option("checkpointLocation", f"{out}/checkpoint_quarantine").foreachBatch(quarantine))
     qw = qw.trigger(availableNow=True) if available_now else qw.trigger(processingTime="30 seconds")
     q_bad = qw.start()
-    q = _start(changes, out, sink, "update", available_now)
+    q = _start(valid, out, sink, "append", available_now)
     if available_now:
         run(q_bad)
     return q, q_bad
@@ -179,8 +158,8 @@ def movie_stats_stream(spark: SparkSession, source: str, out: str, max_files: in
 
 def read_rating_pairs(spark: SparkSession, out: str) -> DataFrame:
     """The current winning rating of every (user, movie) pair seen by the stream."""
-    changes = read_batches(spark, f"{out}/pair_changes", PAIR_SCHEMA)
-    return latest_by_key(changes, ["user_id", "movie_id"]).select("user_id", "movie_id", "rating", "rated_at")
+    best = best_ratings(read_batches(spark, f"{out}/pair_changes", PAIR_SCHEMA), "best")
+    return best.select("user_id", "movie_id", "best.rating", "best.rated_at")
 
 
 def read_movie_stats(spark: SparkSession, out: str) -> DataFrame:
@@ -197,18 +176,27 @@ VALIDATION_SCHEMA = "job_id long, status string, reason string"
 
 def posting_validation_stream(spark: SparkSession, source: str, out: str, max_files: int = 1,
                               available_now: bool = True):
-    """Append valid postings and quarantine invalid ones (with the failing column) as files arrive."""
-    p = _source(spark, "postings", source, max_files).dropDuplicates(["job_id"])
-    p = p.withColumn("reason", quality.domain_failure(FLAG_DOMAIN))
+    """Append valid postings and quarantine invalid ones (with the failing column) as files arrive.
+
+    Repeats are found in the tables written so far, so the stream keeps no state.
+    """
+    p = _source(spark, "postings", source, max_files).withColumn("reason", quality.domain_failure(FLAG_DOMAIN))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.filter(F.col("reason").isNull()).drop("reason"), f"{out}/postings", batch_id)
-        write_batch(batch.filter(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
-        batch.unpersist()
+        fresh = unseen(batch, [f"{out}/postings", f"{out}/quarantine"], batch_id).persist()
+        write_batch(fresh.filter(F.col("reason").isNull()).drop("reason"), f"{out}/postings", batch_id)
+        write_batch(fresh.filter(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
+        fresh.unpersist()
     return _start(p, out, sink, "append", available_now)
 
 
+def unseen(batch: DataFrame, tables: list[str], batch_id: int) -> DataFrame:
+    """One row per job_id that earlier batches have not written to ``tables``."""
+    for table in tables:
+        batch = batch.join(earlier_batches(batch.sparkSession, table, "job_id long", batch_id).select("job_id"), "job_id", "left_anti")
+    return batch.dropDuplicates(["job_id"])
+
+
 def read_posting_validation(spark: SparkSession, out: str) -> DataFrame:
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["postings"].fields)
     ok = read_batches(spark, f"{out}/postings", schema).select(
@@ -216,3 +204,36 @@ def read_posting_validation(spark: SparkSession, out: str) -> DataFrame:
     bad = read_batches(spark, f"{out}/quarantine", schema + ", reason string").select(
         "job_id", F.lit("quarantined").alias("status"), "reason")
     return ok.unionByName(bad)
+
+
+# ---------------------------------------------------------------- fraud scores
+
+SCORE_SCHEMA = "job_id long, fraud_score double, flagged boolean"
+FLAG_INPUTS = {c: FLAG_DOMAIN[c] for c in FLAG_FEATURES}
+
+
+def fraud_score_stream(spark: SparkSession, source: str, trained: str, out: str, max_files: int = 1,
+                       available_now: bool = True):
+    """Score postings as they arrive with the best model of the training run at ``trained``.
+
+    The best model has the highest test AUC on that run's leaderboard. The
+    score is the margin between its two classes, so flagged postings never
+    score below others. The label is unknown on arrival and not read.
+    """
+    name = spark.read.parquet(f"{trained}/leaderboard").orderBy(F.desc_nulls_last("auc"), "model").first()["model"]
+    features, model = load_model(f"{trained}/features"), load_model(f"{trained}/models/{name}")
+    p = _source(spark, "postings", source, max_files).drop("fraudulent").withColumn("reason", quality.domain_failure(FLAG_INPUTS))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, [f"{out}/scores", f"{out}/quarantine"], batch_id).persist()
+        write_batch(fresh.filter(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
+        margins = vector_to_array("rawPrediction")
+        scored = model.transform(features.transform(posting_features(fresh.filter(F.col("reason").isNull()))))
+        write_batch(scored.select("job_id", (margins[1] - margins[0]).alias("fraud_score"), (F.col("prediction") == 1).alias("flagged")),
+                    f"{out}/scores", batch_id)
+        fresh.unpersist()
+    return _start(p, out, sink, "append", available_now)
+
+
+def read_fraud_scores(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/scores", SCORE_SCHEMA).select("job_id", "fraud_score", "flagged")

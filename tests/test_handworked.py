@@ -157,19 +157,12 @@ def test_regression_and_binary_metrics(spark):
 def test_column_helpers(spark):
     from driftwood.operators import columns
     df = spark.createDataFrame([("1", "x", 0), ("5-12", "y", 2), (None, "z", 1)], "a string, b string, s int")
-    p = columns.project(df, keep=["a", "b"], rename={"a": "amount"}, prefix="p_", untouched=["b"])
-    assert p.columns == ["p_amount", "b"]
     c = columns.cast_columns(df, ["a"]).collect()
     assert [r["a"] for r in c] == [1.0, None, None]
-    r = df.select(columns.recode("s", {0: 2})).collect()
-    assert [x[0] for x in r] == [2, 2, 1]
-    assert columns.filter_range(df, "s", 1, 2).count() == 2
-    assert columns.filter_range(df, "s", 1, None, lo_strict=True).count() == 1
     strings, numbers = columns.select_features(df, ["b"])
     assert strings == ["a"] and numbers == ["s"]
     top = columns.top_n(df, [F.col("s").desc()], 2).collect()
     assert [(x["s"], x["rank"]) for x in top] == [(2, 1), (1, 2)]
-    assert columns.union_all(df, df, df).count() == 9
 
 
 def test_weighted_metrics(spark):
