@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.text import clean_tweet, remove_stop_words, split_tokens
 from driftwood.operators import annotate, quality, textfeatures
+from driftwood.operators.influence import mention_influence
 from driftwood.plans.sqlparts import STOP_LIST_SQL
 from driftwood.runtime import run_dir
 from driftwood.sources.files import read_partitioned, write_table
@@ -82,6 +83,11 @@ def tweet_vocabulary_stats(spark: SparkSession, root: str) -> DataFrame:
     return textfeatures.vocabulary(english_tweets(spark, root), "tweet_id", "tokens")
 
 
+def tweet_mention_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with the number of others that mention them and their influence."""
+    return mention_influence(read_table(spark, root, "tweets"))
+
+
 def tweet_daily_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per calendar day of creation (HyperLogLog++)."""
     t = read_table(spark, root, "tweets")
