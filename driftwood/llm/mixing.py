@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from driftwood.llm.storage import stored
 
-#: Rates above this are split into whole repeats plus a Poisson draw of the
-#: rest, which keeps the inverted distribution short and its mean exact.
+#: Rates above this are drawn as the sum of several Poisson counts with equal
+#: means below it, which again is a Poisson count.
 LARGEST_DRAW = 8.0
 
 
@@ -27,19 +27,28 @@ def hashed_unit(seed: int, *keys: Column) -> Column:
 
 
 def poisson_count(rate: Column, unit: Column) -> Column:
-    """The Poisson quantile of ``unit`` for mean ``rate``: 0 for a null or non-positive rate."""
+    """A Poisson count of mean ``rate`` fixed by ``unit``: 0 for a null or non-positive rate.
+
+    It is the distribution's quantile of ``unit``, or above the largest rate
+    of one draw the sum of quantiles of numbers hashed from ``unit``.
+    """
     rate = F.greatest(F.coalesce(rate, F.lit(0.0)), F.lit(0.0))
-    whole = F.when(rate > LARGEST_DRAW, F.floor(rate - LARGEST_DRAW)).otherwise(F.lit(0)).cast("int")
-    mean = rate - whole
+    draws = F.greatest(F.ceil(rate / LARGEST_DRAW), F.lit(1)).cast("int")
     # beyond this many events the remaining mass is below the resolution of unit
     last = math.ceil(LARGEST_DRAW + 12 * math.sqrt(LARGEST_DRAW) + 12)
-    start = F.struct(F.exp(-mean).alias("p"), F.exp(-mean).alias("cdf"), F.lit(0).alias("k"))
-    drawn = F.aggregate(
-        F.sequence(F.lit(1), F.lit(last)), start,
-        lambda s, i: F.when(unit < s["cdf"], s).otherwise(F.struct(
-            (s["p"] * mean / i).alias("p"), (s["cdf"] + s["p"] * mean / i).alias("cdf"), i.alias("k"))),
-        lambda s: s["k"])
-    return whole + drawn
+
+    def quantile(given: Column) -> Column:
+        mean, at = given["mean"], given["unit"]
+        start = F.struct(F.exp(-mean).alias("p"), F.exp(-mean).alias("cdf"), F.lit(0).alias("k"))
+        return F.aggregate(
+            F.sequence(F.lit(1), F.lit(last)), start,
+            lambda s, i: F.when(at < s["cdf"], s).otherwise(F.struct(
+                (s["p"] * mean / i).alias("p"), (s["cdf"] + s["p"] * mean / i).alias("cdf"), i.alias("k"))),
+            lambda s: s["k"])
+
+    given = F.transform(F.sequence(F.lit(1), draws), lambda i: F.struct(
+        (rate / draws).alias("mean"), F.when(i == 1, unit).otherwise(hashed_unit(3, unit, i)).alias("unit")))
+    return F.aggregate(F.transform(given, quantile), F.lit(0), lambda total, count: total + count)
 
 
 def source_rates(docs: DataFrame, source: str, text: str, weights: dict[str, float] | None = None,
