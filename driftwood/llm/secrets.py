@@ -6,11 +6,13 @@ All work is done by column expressions inside Spark's own operators.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm.matches import match_spans
+from driftwood.llm.matches import bound, match_spans
 
 #: Assignments to telling names, access key ids, long hexadecimal strings:
 #: kind, pattern, group that holds the value, least length of the value.
@@ -48,61 +50,77 @@ KINDS = [kind for kind, *_ in FORMATS] + ["entropy"]
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The largest Shannon entropy of any ``window`` consecutive characters, in bits.
+    """The largest Shannon entropy of any ``window`` consecutive characters of a candidate, in bits.
 
     The window slides by one character at a time. Its character counts, and
     the sum of c * log2(c) over them, are updated by the character that
-    enters and the one that leaves.
+    enters and the one that leaves. Counts take five bits each, twelve to a
+    number, so ``window`` is at most 30.
     """
     weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
+    first, last, each = ord("+"), ord("z"), 12
 
-    def code(i: Column) -> Column:
-        return F.ascii(F.substr(value, i, F.lit(1)))
-
-    def change(counts: Column, at: Column, by: int) -> Column:
-        return F.transform(counts, lambda c, i: F.when(i == at, c + by).otherwise(c))
-
-    def slide(state: Column, i: Column) -> Column:
-        entering = code(i)
-        before = F.get(state["counts"], entering)
-        counts = change(state["counts"], entering, 1)
-        total = state["total"] + F.get(weight, before + 1) - F.get(weight, before)
-        return F.struct(counts.alias("counts"), total.alias("total"), state["least"].alias("least"))
-
-    def leave(state: Column, i: Column) -> Column:
-        leaving = code(i - window)
-        before = F.get(state["counts"], leaving)
-        full = i > window
-        counts = F.when(full, change(state["counts"], leaving, -1)).otherwise(state["counts"])
-        total = F.when(full, state["total"] + F.get(weight, before - 1) - F.get(weight, before)).otherwise(state["total"])
-        least = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(float("inf")).alias("least"))
-    both = F.aggregate(
-        F.flatten(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.array(i, -i))), start,
-        lambda s, i: F.when(i > 0, slide(s, i)).otherwise(leave(s, -i)))
-    return F.lit(math.log2(window)) - both["least"] / window
-
-
-def random_strings(text: Column) -> Column:
-    """Spans of candidates with a window of high entropy outside their harmless parts, less the allow-list."""
-    def allowed(value: Column) -> Column:
-        return F.array_contains(F.array(*[value.rlike(p) for p in ALLOWED]), True)
-
-    def suspicious(value: Column) -> Column:
+    def number(code: Column) -> Column:
+        return F.floor((code - first) / each).cast("int")
+
+    def shift(code: Column) -> Column:
+        return (code - first) % each * 5
+
+    def count(counts: Column, code: Column) -> Column:
+        return F.call_function("shiftright", F.get(counts, number(code)), shift(code)).bitwiseAND(31).cast("int")
+
+    def unit(code: Column, i: Column) -> Column:
+        return F.when(number(code) == i, F.call_function("shiftleft", F.lit(1).cast("long"), shift(code))).otherwise(0)
+
+    def slide(state: Column, step: Column) -> Column:
+        entering, leaving, counts = step["entering"], step["leaving"], state["counts"]
+        more, less = count(counts, entering), count(counts, leaving)
+        change = F.when(entering.eqNullSafe(leaving), F.lit(0.0)).otherwise(
+            F.get(weight, more + 1) - F.get(weight, more)
+            + F.coalesce(F.get(weight, less - 1) - F.get(weight, less), F.lit(0.0)))
+        return bound(state["total"] + change, lambda total: F.struct(
+            F.transform(counts, lambda c, i: c + unit(entering, i) - unit(leaving, i)).alias("counts"),
+            total.alias("total"),
+            F.when(step["full"], F.least(state["least"], total)).otherwise(state["least"]).alias("least")))
+
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), (last - first) // each + 1).alias("counts"),
+                     F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+    steps = bound(F.transform(F.split(value, ""), F.ascii), lambda codes: F.transform(codes, lambda c, i: F.struct(
+        c.alias("entering"), F.get(codes, i - window).alias("leaving"), (i >= window - 1).alias("full"))))
+    return F.lit(math.log2(window)) - F.aggregate(steps, start, slide, lambda s: s["least"]) / window
+
+
+def candidates(text: Column) -> Column:
+    """Spans of long runs of key characters, less the allow-list."""
+    return F.filter(match_spans(text, CANDIDATE), lambda s: ~allowed(s["value"]))
+
+
+def allowed(value: Column) -> Column:
+    return F.array_contains(F.array(*[value.rlike(p) for p in ALLOWED]), True)
+
+
+def looks_random(value: Column) -> Column:
+    """Whether a candidate has a window of high entropy outside its harmless parts."""
+    def suspicious(piece: Column) -> Column:
         least = F.lit(float("inf"))
         for pattern, bits in reversed(CLASSES):
-            least = F.when(value.rlike(pattern), F.lit(bits)).otherwise(least)
-        return highest_entropy(value) >= least
+            least = F.when(piece.rlike(pattern), F.lit(bits)).otherwise(least)
+        return highest_entropy(piece) >= least
+
+    pieces = F.when(value.rlike(HARMLESS), F.split(value, HARMLESS_PART)).otherwise(F.array(value))
+    return F.exists(F.filter(pieces, lambda piece: (F.length(piece) >= WINDOW) & ~allowed(piece)), suspicious)
 
-    def pieces(value: Column) -> Column:
-        rest = F.when(value.rlike(HARMLESS), F.split(value, HARMLESS_PART)).otherwise(F.array(value))
-        return F.filter(rest, lambda piece: (F.length(piece) >= WINDOW) & ~allowed(piece))
 
-    found = F.filter(match_spans(text, CANDIDATE), lambda s: ~allowed(s["value"]))
-    return F.filter(found, lambda s: F.exists(pieces(s["value"]), suspicious))
+def overlaps(spans: Column, other: Column) -> Column:
+    """Whether any of ``spans``, in order and apart from each other, shares a character with ``other``.
+
+    Halving steps count the spans that start before the end of ``other``; the
+    last of these reaches furthest.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in range(28, -1, -1)])
+    before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get(spans, n + step - 1)["start"] < other["end"], n + step).otherwise(n))
+    return F.coalesce(F.get(spans, before - 1)["end"] > other["start"], F.lit(False))
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -111,7 +129,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     Positions count characters, ends are exclusive; spans are in order of
     start, then kind as in ``KINDS``. Spans of known formats are all kept. A
     random-looking string is added where it overlaps none of them. Null and
-    empty text have no spans; repeated rows are each answered.
+    empty text have no spans; repeated rows are each answered. The work grows
+    in proportion to the text, also for a single unbroken string.
     """
     body = F.coalesce(F.col(text), F.lit(""))
 
@@ -123,13 +142,19 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     def long_enough(spans: Column, least: int) -> Column:
         return F.filter(spans, lambda s: F.length(s["value"]) >= least)
 
-    known = F.flatten(F.array(*[labelled(kind, long_enough(match_spans(body, pattern, group), least))
-                                for kind, pattern, group, least in FORMATS]))
-    found = docs.select(F.col(key).alias(key), known.alias("known"),
-                        labelled("entropy", random_strings(body)).alias("random"))
-    added = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    known = [kind for kind, *_ in FORMATS]
+    found = docs.select(F.col(key).alias(key), F.struct(
+        *[labelled(kind, long_enough(match_spans(body, pattern, group), least)).alias(kind)
+          for kind, pattern, group, least in FORMATS],
+        labelled("entropy", candidates(body)).alias("entropy")).alias("found"))
+
+    def merged(found: Column) -> Column:
+        added = F.filter(found["entropy"], lambda r: (
+            ~reduce(or_, [overlaps(found[kind], r) for kind in known]) & looks_random(r["value"])))
+        return F.array_sort(F.concat(*[found[kind] for kind in known], added))
+
     names = F.array(*[F.lit(k) for k in KINDS])
-    spans = F.transform(F.array_sort(F.concat("known", added)), lambda s: F.struct(
+    spans = F.transform(bound(F.col("found"), merged), lambda s: F.struct(
         s["start"].alias("start"), F.get(names, s["kind"]).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
     return found.select(key, spans.alias("spans"))
 
