@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from driftwood.llm.textblocks import blocks, mix, prefix_hash, slice_hash, utf8
 
-ANCHOR = 12
+ANCHOR = 10
+#: Windows around one anchor that are looked up together before any is sorted.
+STEP = 10
 #: Bytes compared by the multikey sort, eight at a time.
 SHALLOW = 40
 #: Text bytes whose strings one task sorts at a time.
@@ -29,7 +31,7 @@ BUCKET_BYTES = 2 << 20
 #: Text read before its segments are sent off.
 BLOCK = 8 << 20
 
-SEGMENTS = "bucket int, docs binary, starts binary, windows binary, tags binary, content binary"
+SEGMENTS = "bucket int, docs binary, starts binary, windows binary, anchors binary, content binary"
 COVERS = "doc long, start long, end long"
 
 
@@ -63,17 +65,18 @@ def anchors(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def segments(column: pa.Array, size: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with a common anchor: bytes, text, start in the bytes, windows, anchor hash."""
+    """Runs of windows with a common anchor: bytes, text, start in the bytes, windows, anchor's place and hash."""
     data, offsets = utf8(column)
     count = np.maximum(np.diff(offsets) - size + 1, 0)
     if count.sum() == 0:
-        return data, *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64)
+        return data, *(np.zeros(0, np.int64) for _ in range(4)), np.zeros(0, np.uint64)
     best = anchors(data, size)
     text = np.repeat(np.arange(len(count)), count)
     window = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + offsets[text]
     chosen = best[window]
     first = np.flatnonzero(np.append(True, (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])))
-    return data, text[first], window[first], np.diff(np.append(first, len(window))), chosen[first] >> np.uint64(28)
+    place = (chosen[first] & np.uint64((1 << 28) - 1)).astype(np.int64) - window[first]
+    return data, text[first], window[first], np.diff(np.append(first, len(window))), place, chosen[first] >> np.uint64(28)
 
 
 def blind_trie(strings: list[bytes]) -> list[list[int]]:
@@ -156,27 +159,50 @@ def equal_windows(data: np.ndarray, window: np.ndarray, size: int) -> tuple[np.n
     return chosen, classes + np.where(same, np.repeat(place[first], members), place)
 
 
-def covered_runs(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, tags: np.ndarray, content: np.ndarray,
+def paired_windows(docs: np.ndarray, windows: np.ndarray, base: np.ndarray, anchor: np.ndarray, content: np.ndarray,
+                   size: int) -> np.ndarray:
+    """Which windows, segment by segment, may stand in two documents.
+
+    Windows that begin within ``STEP`` bytes of each other around one anchor
+    have a long string in common. Equal windows lie at the same distance from
+    their anchors, so if no other document holds that string at that distance
+    no window of the group has an equal, and none needs sorting.
+    """
+    segment = np.repeat(np.arange(len(docs)), windows)
+    inner = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
+    part = (anchor[segment] - inner) // STEP
+    first = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (np.diff(segment) != 0))[:len(part)])
+    owner, part = segment[first], part[first]
+    at = base[owner] + anchor[owner] - part * STEP
+    common = mix(slice_hash(prefix_hash(content), at, at + size - STEP + 1) + part.astype(np.uint64))
+    order = np.argsort(common)
+    common, holder = common[order], docs[owner[order]]
+    groups = np.flatnonzero(np.append(True, common[1:] != common[:-1])[:len(common)])
+    members = np.diff(np.append(groups, len(common)))
+    several = np.zeros(len(common), dtype=bool)
+    if len(groups):
+        several[order] = np.repeat(np.minimum.reduceat(holder, groups) != np.maximum.reduceat(holder, groups), members)
+    return np.repeat(several, np.diff(np.append(first, len(segment))))
+
+
+def covered_runs(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchor: np.ndarray, content: np.ndarray,
                  size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(doc, start, end) of byte runs whose strings a smaller document holds as well.
 
-    Segments whose anchor no other segment has, by its ``tags``, hold no
-    string of another one and are not sorted.
+    ``anchor`` is the place of each segment's anchor in the segment.
     """
     lengths = windows + size - 1
     base = np.cumsum(lengths) - lengths
-    _, which, count = np.unique(tags, return_inverse=True, return_counts=True)
-    shared = count[which] > 1
-    docs, starts, windows, base = docs[shared], starts[shared], windows[shared], base[shared]
-    segment = np.repeat(np.arange(len(docs)), windows)
-    inner = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
+    paired = np.flatnonzero(paired_windows(docs, windows, base, anchor, content, size))
+    segment = np.repeat(np.arange(len(docs)), windows)[paired]
+    inner = paired - (np.cumsum(windows) - windows)[segment]
     chosen, classes = equal_windows(content, base[segment] + inner, size)
     _, which = np.unique(classes, return_inverse=True)
     least = np.full(which.max(initial=-1) + 1, np.iinfo(np.int64).max)
     owner = docs[segment[chosen]]
     np.minimum.at(least, which, owner)
     later = np.sort(chosen[owner > least[which]])
-    first = np.flatnonzero(np.append(True, (np.diff(later) != 1) | (np.diff(segment[later]) != 0))[:len(later)])
+    first = np.flatnonzero(np.append(True, (np.diff(inner[later]) != 1) | (np.diff(segment[later]) != 0))[:len(later)])
     last = np.append(first[1:], len(later)) - 1 if len(later) else first
     begin = starts[segment[later]] + inner[later]
     return docs[segment[later[first]]], begin[first], begin[last] + size
@@ -198,19 +224,19 @@ def repeated_runs(docs: DataFrame, size: int = 50) -> DataFrame:
             parts = []
             for small in blocks(iter([block]), "text"):
                 own = small.column("doc").to_numpy()
-                data, text, at, windows, anchor = segments(small.column("text"), size)
+                data, text, at, windows, place, anchor = segments(small.column("text"), size)
                 if len(text) == 0:
                     continue
                 _, offsets = utf8(small.column("text"))
                 prefix = prefix_hash(data)
                 parts.append((own[text], at - offsets[text], windows, anchor,
-                              slice_hash(prefix, at, at + windows + size - 1), data, at))
+                              slice_hash(prefix, at, at + windows + size - 1), place, data, at))
             if not parts:
                 continue
-            doc, start, windows, anchor, same = (np.concatenate([p[k] for p in parts]) for k in range(5))
-            shift = np.repeat(np.cumsum([0, *(len(p[5]) for p in parts[:-1])]), [len(p[0]) for p in parts])
-            at = np.concatenate([p[6] for p in parts]) + shift
-            data = np.concatenate([p[5] for p in parts])
+            doc, start, windows, anchor, same, place = (np.concatenate([p[k] for p in parts]) for k in range(6))
+            shift = np.repeat(np.cumsum([0, *(len(p[6]) for p in parts[:-1])]), [len(p[0]) for p in parts])
+            at = np.concatenate([p[7] for p in parts]) + shift
+            data = np.concatenate([p[6] for p in parts])
             _, which = np.unique(same, return_inverse=True)
             least = np.full(which.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(least, which, doc)
@@ -221,17 +247,17 @@ def repeated_runs(docs: DataFrame, size: int = 50) -> DataFrame:
             rows = []
             for a, b in zip(cuts, np.append(cuts[1:], len(order))):
                 pick = order[a:b]
-                content = b""
+                content = places = b""
                 if not later[pick[0]]:
                     lengths = windows[pick] + size - 1
                     spread = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                     content = packed(data[np.repeat(at[pick], lengths) + spread])
-                tags = (anchor[pick] & np.uint64(0xFFFFFF)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+                    places = packed(place[pick].astype(np.uint8))
                 rows.append((int(bucket[pick[0]]), packed(doc[pick].astype(np.int64)), packed(start[pick].astype(np.int32)),
-                             packed(windows[pick].astype(np.uint8)), tags.tobytes(), content))
+                             packed(windows[pick].astype(np.uint8)), places, content))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in range(1, 6))],
-                names=["bucket", "docs", "starts", "windows", "tags", "content"])
+                names=["bucket", "docs", "starts", "windows", "anchors", "content"])
 
     def settle(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -243,8 +269,7 @@ def repeated_runs(docs: DataFrame, size: int = 50) -> DataFrame:
             if known:
                 runs.append((doc, start, start + windows + size - 1))
             elif own:
-                tags = np.frombuffer(b"".join(r["tags"] for r in own), np.uint8).reshape(-1, 3).astype(np.int64)
-                runs.append(covered_runs(doc, start, windows, tags @ np.array([1, 1 << 8, 1 << 16]),
+                runs.append(covered_runs(doc, start, windows, unpacked(own, "anchors", np.uint8).astype(np.int64),
                                          unpacked(own, "content", np.uint8), size))
         return pa.table({name: pa.array(np.concatenate([r[k] for r in runs]), pa.int64())
                          for k, name in enumerate(("doc", "start", "end"))})
@@ -268,7 +293,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         F.collect_list(F.struct("start", "end")).alias("runs"))
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for block in blocks(batches, "text"):
             small = [pack(t.encode()) for t in block.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([block.column("doc"), pa.array(small, pa.binary())], names=["doc", "packed"])
