@@ -168,20 +168,24 @@ def paired_windows(docs: np.ndarray, windows: np.ndarray, base: np.ndarray, anch
     their anchors, so if no other document holds that string at that distance
     no window of the group has an equal, and none needs sorting.
     """
-    segment = np.repeat(np.arange(len(docs)), windows)
-    inner = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
-    part = (anchor[segment] - inner) // STEP
+    if len(docs) == 0:
+        return np.zeros(0, dtype=bool)
+    segment = np.repeat(np.arange(len(docs), dtype=np.int32), windows)
+    inner = np.arange(len(segment), dtype=np.int32) - np.repeat((np.cumsum(windows) - windows).astype(np.int32), windows)
+    part = (anchor.astype(np.int32)[segment] - inner) // STEP
     first = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (np.diff(segment) != 0))[:len(part)])
     owner, part = segment[first], part[first]
     at = base[owner] + anchor[owner] - part * STEP
-    common = mix(slice_hash(prefix_hash(content), at, at + size - STEP + 1) + part.astype(np.uint64))
+    eight, length = words_at(content), size - STEP + 1
+    common = part.astype(np.uint64)
+    for depth in [*range(0, length - 8, 8), length - 8]:
+        common = mix(common * np.uint64(0x9E3779B97F4A7C15) + eight[at + depth])
     order = np.argsort(common)
     common, holder = common[order], docs[owner[order]]
     groups = np.flatnonzero(np.append(True, common[1:] != common[:-1])[:len(common)])
     members = np.diff(np.append(groups, len(common)))
-    several = np.zeros(len(common), dtype=bool)
-    if len(groups):
-        several[order] = np.repeat(np.minimum.reduceat(holder, groups) != np.maximum.reduceat(holder, groups), members)
+    several = np.empty(len(common), dtype=bool)
+    several[order] = np.repeat(np.minimum.reduceat(holder, groups) != np.maximum.reduceat(holder, groups), members)
     return np.repeat(several, np.diff(np.append(first, len(segment))))
 
 
@@ -194,7 +198,7 @@ def covered_runs(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, anch
     lengths = windows + size - 1
     base = np.cumsum(lengths) - lengths
     paired = np.flatnonzero(paired_windows(docs, windows, base, anchor, content, size))
-    segment = np.repeat(np.arange(len(docs)), windows)[paired]
+    segment = np.repeat(np.arange(len(docs), dtype=np.int32), windows)[paired]
     inner = paired - (np.cumsum(windows) - windows)[segment]
     chosen, classes = equal_windows(content, base[segment] + inner, size)
     _, which = np.unique(classes, return_inverse=True)
@@ -285,7 +289,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     Matches never cross documents; strings are judged on the input. Null text
     is empty text. A row without an id keeps its text and takes none from
     others. Ids should be unique: rows that repeat an id share their removed
-    places. Other columns are ignored.
+    places. Other columns are ignored. ``size`` is at least 18.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     # 8 bytes per place instead of a row each: places of one document, so no longer than its text
