@@ -23,6 +23,9 @@ FEATURES = ["any line", "no word", "under 4 words", "a symbol per 10 words", "a
             "mostly capitals", "repeated elsewhere", "half of it repeated phrases", "exclamation in every other word",
             "many digits", "ends a sentence", "long words"]
 
+#: Log odds by which a document's mark speaks for the same mark of its lines.
+DOCUMENT_BIAS = 1.0
+
 METRICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -133,24 +136,42 @@ class LineModel:
         return marks
 
 
-def fit_line_model(features: list[np.ndarray], marks: list[int], rounds: int = 200, rate: float = 0.1) -> LineModel:
-    """Maximise the conditional likelihood of marked line sequences by gradient steps.
+def fit_line_model(features: list[np.ndarray], marks: list[int], rounds: int = 200) -> LineModel:
+    """A model of marked documents whose lines carry no marks of their own.
 
-    Every line of a text carries the text's mark. Without any text the model
+    Lines are judged one by one first. A line then takes its document's mark,
+    unless its own look speaks clearly against it. The chain is fitted on
+    these marks, over documents set one after another in pairs, so that it
+    also sees content and boilerplate in one text. Without any text the model
     calls every line content.
     """
+    kept = [i for i, f in enumerate(features) if len(f)]
+    if not kept:
+        return LineModel(np.eye(len(FEATURES))[0], np.zeros((2, 2)))
+    features, marks = [features[i] for i in kept], np.array([marks[i] for i in kept])
+    lines = np.concatenate(features)
+    own = np.repeat(marks, [len(f) for f in features])
+    alone = fit_chain(list(lines[:, None, :]), list(own[:, None]), rounds)
+    hidden = (lines @ alone.weights + np.where(own == 1, DOCUMENT_BIAS, -DOCUMENT_BIAS) > 0).astype(int)
+    hidden = np.split(hidden, np.cumsum([len(f) for f in features])[:-1])
+    order = np.random.default_rng(5).permutation(len(features))
+    pairs = [order[k:k + 2] for k in range(0, len(order), 2)]
+    return fit_chain([np.concatenate([features[i] for i in p]) for p in pairs],
+                     [np.concatenate([hidden[i] for i in p]) for p in pairs], rounds)
+
+
+def fit_chain(features: list[np.ndarray], marks: list[np.ndarray], rounds: int, rate: float = 0.1) -> LineModel:
+    """Maximise the conditional likelihood of sequences of marked lines by gradient steps."""
     weights, steps = np.zeros(len(FEATURES)), np.zeros((2, 2))
-    if not features:
-        return LineModel(weights + np.eye(len(FEATURES))[0], steps)
     order = sorted(range(len(features)), key=lambda i: -len(features[i]))
     lengths = np.array([len(features[i]) for i in order])
     rows = np.concatenate([features[i] for i in order]).astype(float)
-    truth = np.repeat([marks[i] for i in order], lengths)
+    truth = np.concatenate([marks[i] for i in order])
     first = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     level = [first[:np.searchsorted(-lengths, -t)] + t for t in range(lengths[0])]
+    later = np.concatenate([np.zeros(0, int), *level[1:]])
     pairs = np.zeros((2, 2))
-    np.add.at(pairs, (truth[np.concatenate(level[1:])], truth[np.concatenate(level[1:])]) if len(level) > 1 else
-              (np.zeros(0, int),) * 2, 1)
+    np.add.at(pairs, (truth[later - 1], truth[later]), 1)
     moments = [np.zeros(len(FEATURES)), np.zeros((2, 2))], [np.zeros(len(FEATURES)), np.zeros((2, 2))]
     for step in range(1, rounds + 1):
         score = np.stack([np.zeros(len(rows)), rows @ weights], axis=1)
