@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm.matches import gaps, matches
+from driftwood.llm.matches import bound, gaps, matches
 from driftwood.llm.storage import stored
 
 _LOCAL = r"[\p{L}\p{N}._%+-]"
 _MALE = r"Mr|Herr|Monsieur|Señor|Signor|Господин"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita|Signora|Госпожа"
-_NAME = r"\p{Lu}\p{Ll}+(?:[-']\p{Lu}\p{Ll}+)?"
+_NEUTRAL = r"Dr|Prof"
+_TITLES = rf"(?:(?:{_MALE}|{_FEMALE}|{_NEUTRAL})\.? )+"
+#: A name's word, such as Byron, McDonald, O'Brien or Anne-Marie, or an initial; particles may stand before it.
+_WORD = r"(?:(?:van|von|de|der|den|del|della|di|da|la|le|ten|zu) )*(?:\p{Lu}\.(?= )|\p{Lu}(?:\p{L}|['’]\p{Lu})\p{L}*(?:[-'’]\p{Lu}\p{L}*)*)"
 
 EMAIL = rf"(?<!{_LOCAL})(?=[\p{{L}}\p{{N}}]){_LOCAL}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
@@ -27,13 +30,13 @@ CARD = r"(?<![\w.+])(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{13,19})(
 SOCIAL = r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 PHONE = (r"(?<![\w.])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+[0-9]{8,15}"
          r"|\+(?=(?:[ ./()-]{0,2}[0-9]){8})[0-9]{1,3}(?:[ ./-]\(?[0-9]{1,8}\)?){1,4})(?!\w|\.[0-9])")
-NAME = rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? {_NAME}(?: {_NAME})?"
+NAME = rf"(?<!\p{{L}}){_TITLES}{_WORD}(?: {_WORD}){{0,3}}"
 
 #: All entities; the alternatives exclude each other by their first characters or length.
 ENTITY = "|".join([EMAIL, ADDRESS, CARD, SOCIAL, PHONE, NAME])
 
 #: A text without a digit, an @ or a title holds no entity.
-HINT = rf"[0-9@]|(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|(?:{_MALE}|{_FEMALE}|{_NEUTRAL})\.? \p{{L}}"
 
 #: Letters that stand for the sixteen hexadecimal digits of a digest.
 _LATIN, _CYRILLIC = "aeioubdfglmnprst", "аеиоубдвглмнпрст"
@@ -50,6 +53,11 @@ def entity_kind(entity: Column) -> Column:
             .otherwise("phone"))
 
 
+def name_words(entity: Column) -> Column:
+    """The words of a titled name, without titles and particles."""
+    return F.filter(F.split(F.regexp_replace(entity, rf"^{_TITLES}", ""), " "), lambda word: word.rlike(r"^\p{Lu}"))
+
+
 def entity_parts(entity: Column) -> Column:
     """Array of (kind, normal form): what must keep its identity.
 
@@ -58,15 +66,14 @@ def entity_parts(entity: Column) -> Column:
     digits, with or without a country code.
     """
     kind = entity_kind(entity)
-    words = F.split(entity, " ")
-    family = F.struct(F.lit("family").alias("kind"), F.lower(F.element_at(words, -1)).alias("form"))
-    given_kind = F.when(entity.rlike(rf"^(?:{_FEMALE})\.? "), "female").otherwise("male")
-    given = F.struct(given_kind.alias("kind"), F.lower(F.get(words, F.lit(1))).alias("form"))
+    words = name_words(entity)
+    given = F.when(entity.rlike(rf"^(?:{_FEMALE})\.? "), "female").when(entity.rlike(rf"^(?:{_MALE})\.? "), "male").otherwise("given")
+    names = F.transform(words, lambda word, i: F.struct(
+        F.when(i == F.size(words) - 1, "family").otherwise(given).alias("kind"), F.lower(word).alias("form")))
     digits = F.regexp_replace(entity, "[^0-9]", "")
     form = (F.when(kind == "email", F.lower(entity)).when(kind == "address", entity)
             .when(kind == "phone", F.right(digits, F.lit(10))).otherwise(digits))
-    return (F.when((kind == "name") & (F.size(words) > 2), F.array(given, family))
-            .when(kind == "name", F.array(family))
+    return (F.when(kind == "name", names)
             .otherwise(F.array(F.struct(kind.alias("kind"), form.alias("form")))))
 
 
@@ -104,14 +111,25 @@ def part_id(part: Column) -> Column:
     return F.concat_ws(":", part["kind"], part["form"])
 
 
+def settled_surrogate(part: Column, attempts: Column | None, secret: str) -> Column:
+    """The surrogate of the attempt that is free."""
+    attempt = F.lit(0) if attempts is None else F.coalesce(F.get(F.map_values(F.map_filter(
+        attempts, lambda k, _: k == part_id(part))), F.lit(0)), F.lit(0))
+    return surrogate(part, attempt, secret)
+
+
+def rename_later_mentions(text: Column, found: Column, attempts: Column | None, secret: str) -> Column:
+    """``text`` with family names of the titled names in ``found`` replaced where they stand alone."""
+    names = F.array_distinct(F.transform(F.filter(found, lambda e: (entity_kind(e) == "name") & ~e.endswith(".")),
+                                         lambda e: F.element_at(name_words(e), -1)))
+    return F.aggregate(names, text, lambda t, name: F.regexp_replace(
+        t, F.concat(F.lit(r"(?<![\p{L}\p{N}@._-])"), name, F.lit(r"(?![\p{L}\p{N}@_])")), F.initcap(settled_surrogate(
+            F.struct(F.lit("family").alias("kind"), F.lower(name).alias("form")), attempts, secret))))
+
+
 def render(entity: Column, attempts: Column | None, secret: str) -> Column:
     """The entity's replacement in the entity's own format: punctuation, case, title, country code."""
-    def replaced(part: Column) -> Column:
-        attempt = F.lit(0) if attempts is None else F.coalesce(F.get(F.map_values(F.map_filter(
-            attempts, lambda k, _: k == part_id(part))), F.lit(0)), F.lit(0))
-        return surrogate(part, attempt, secret)
-
-    forms = F.transform(entity_parts(entity), replaced)
+    forms = F.transform(entity_parts(entity), lambda part: settled_surrogate(part, attempts, secret))
     kind = entity_kind(entity)
     form = F.get(forms, F.lit(0))
     # number the digits from the right, so that a country code before them stays
@@ -122,7 +140,7 @@ def render(entity: Column, attempts: Column | None, secret: str) -> Column:
             F.concat(s["out"], F.when(s["i"] >= 0, F.substr(form, s["i"] + 1, F.lit(1))).otherwise(c)).alias("out"),
             (s["i"] + 1).alias("i"))).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["i"].alias("i"))),
         lambda s: s["out"])
-    name = F.concat_ws(" ", F.substring_index(entity, " ", 1), F.array_join(F.transform(forms, F.initcap), " "))
+    name = F.concat(F.regexp_extract(entity, rf"^{_TITLES}", 0), F.array_join(F.transform(forms, F.initcap), " "))
     email = F.when(entity == F.upper(entity), F.upper(form)).otherwise(form)
     return (F.when(kind == "email", email).when(kind == "name", name).when(kind == "address", form).otherwise(filled))
 
@@ -164,17 +182,21 @@ def replace_private_data(docs: DataFrame, secret: str, text: str = "text") -> Da
     All rows and columns stay, in their order and under their names; texts
     without an entity, and null texts, are unchanged. Equal texts stay equal.
     The same secret gives the same surrogates in a later run, except for the
-    few that had to be drawn again. Keep it out of the published data.
+    few that had to be drawn again. Keep it out of the published data. A
+    name counts from a title on; its family name is then replaced wherever
+    the same text repeats it without one.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns]
     body = F.col(f"`{text}`")
     clashes = stored(clashing_parts(docs, text, secret), "private-clashes")
 
     def rewritten(text_column: Column, attempts: Column | None) -> Column:
-        found = matches(text_column, ENTITY)
-        pieces = F.zip_with(gaps(text_column, ENTITY), found, lambda gap, entity: F.concat(
-            gap, F.when(entity.isNotNull(), render(entity, attempts, secret)).otherwise("")))
-        return F.when(text_column.rlike(HINT), F.array_join(pieces, "")).otherwise(text_column)
+        def replaced(found: Column) -> Column:
+            pieces = F.zip_with(gaps(text_column, ENTITY), found, lambda gap, entity: F.concat(
+                gap, F.when(entity.isNotNull(), render(entity, attempts, secret)).otherwise("")))
+            return rename_later_mentions(F.array_join(pieces, ""), found, attempts, secret)
+
+        return F.when(text_column.rlike(HINT), bound(matches(text_column, ENTITY), replaced)).otherwise(text_column)
 
     if clashes.isEmpty():
         return docs.select(*[rewritten(body, None).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
