@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftwood.models import recommend as RM
 from driftwood.models import topics as TP
-from driftwood.models.tuning import best_params_text, grid, tune
+from driftwood.models.tuning import best_params_text, for_training, grid, tune
 from driftwood.operators.metrics import area_under_roc, regression_metrics
 
 
@@ -148,3 +148,23 @@ def test_network_size_for_fraud_layers(spark):
                                ["features", "label"])
     m = MultilayerPerceptronClassifier(layers=[203, 204, 203, 2], maxIter=1, seed=1234).fit(df)
     assert len(m.weights) == 83639
+
+
+class WatchedRegression(LinearRegression):
+    """Notes the number of partitions that every fit passes over."""
+
+    seen: list[int] = []
+
+    def _fit(self, dataset):
+        self.seen.append(dataset.rdd.getNumPartitions())
+        return super()._fit(dataset)
+
+
+def test_small_training_tables_are_fitted_in_one_task(spark):
+    rows = _planted(spark, n=200).withColumnRenamed("y", "label").repartition(40)
+    est = WatchedRegression(maxIter=2)
+    tune(est, grid(est, regParam=[0.1, 0.2]), RegressionEvaluator(), rows, ["id"], 3)
+    assert est.seen == [1] * 7
+    table = for_training(rows, ["id"])
+    assert table.rdd.getNumPartitions() == 1 and table.count() == 200
+    table.unpersist()
