@@ -39,9 +39,21 @@ def upsert_ratings(current: DataFrame | None, events: DataFrame) -> DataFrame:
     return latest_ratings(both)
 
 
+#: Pairs of one user's ratings that a task sums up.
+PAIRS_PER_TASK = 1_000_000
+
+
 def item_similarity(ratings: DataFrame, block_size: int = 512) -> DataFrame:
-    """Cosine similarity over common raters and their count, per item pair a < b."""
-    pairs = within_group_pairs(ratings.select(USER, ITEM, RATING), [USER], ITEM, [RATING], block_size)
+    """Cosine similarity over common raters and their count, per item pair a < b.
+
+    Most pairs have few common raters, so summing before the shuffle saves
+    nothing. The pairs are dealt to tasks first, and their number decides how
+    many tasks there are: a task's memory does not grow with the ratings.
+    """
+    count = F.count(F.lit(1))
+    total = ratings.groupBy(USER).agg((count * (count - 1) / 2).alias("n")).agg(F.sum("n")).first()[0] or 0
+    pairs = within_group_pairs(ratings.select(USER, ITEM, RATING), [USER], ITEM, [RATING], block_size).select(
+        "item_a", "item_b", "rating_a", "rating_b").repartition(int(total // PAIRS_PER_TASK) + 1, "item_a", "item_b")
     ra, rb = F.col("rating_a"), F.col("rating_b")
     agg = pairs.groupBy(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b")).agg(
         F.sum(ra * rb).alias("_ab"), F.sum(ra * ra).alias("_aa"), F.sum(rb * rb).alias("_bb"),

@@ -186,3 +186,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     s1 = recommend.item_similarity(recommend.latest_ratings(ratings.repartition(2))).select("movie_a", "movie_b", "strength")
     s2 = recommend.item_similarity(recommend.latest_ratings(ratings.repartition(9))).select("movie_a", "movie_b", "strength")
     assert rows(s1) == rows(s2)
+
+
+def test_tasks_of_item_similarity_grow_with_the_pairs(spark, monkeypatch):
+    ratings = spark.range(400).select((F.col("id") % 20).alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("rating"))
+    monkeypatch.setattr(recommend, "PAIRS_PER_TASK", 100)
+    got = recommend.item_similarity(ratings)
+    assert got.rdd.getNumPartitions() == 20 * 190 // 100 + 1
+    assert got.count() == 20 * 190
