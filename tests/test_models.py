@@ -6,11 +6,12 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from driftwood.models import recommend as RM
 from driftwood.models import topics as TP
+from driftwood.models import tuning
 from driftwood.models.tuning import best_params_text, for_training, grid, tune
 from driftwood.operators.metrics import area_under_roc, regression_metrics
 
@@ -47,6 +48,18 @@ def test_tuned_classifier_beats_majority(spark):
     assert area_under_roc(pred) > 0.9
 
 
+def test_one_sequence_of_trees_scores_every_number_of_trees(spark, monkeypatch):
+    df = _planted(spark, n=120).withColumnRenamed("y", "label")
+    est, evaluator = GBTRegressor(seed=1), RegressionEvaluator(metricName="rmse")
+    maps, fitted = grid(est, maxIter=[2, 6, 4], maxDepth=[1, 3]), []
+    fit = GBTRegressor._fit
+    monkeypatch.setattr(GBTRegressor, "_fit", lambda self, data: fitted.append(self.getMaxIter()) or fit(self, data))
+    together = tune(est, maps, evaluator, df, ["id"], 2, seed=3)
+    assert sorted(fitted[:-1]) == [6] * 4
+    monkeypatch.setattr(tuning, "one_fit_each", lambda estimator, maps, evaluator: [[k] for k in range(len(maps))])
+    assert together.avgMetrics == pytest.approx(tune(est, maps, evaluator, df, ["id"], 2, seed=3).avgMetrics)
+
+
 def test_tiny_training_sets_still_tune(spark):
     df = _planted(spark, n=7).withColumnRenamed("c", "label")
     est = LogisticRegression()
