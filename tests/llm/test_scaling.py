@@ -5,11 +5,13 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from driftwood.llm import components, mixing, secrets
 from driftwood.llm.matches import match_spans, running_totals
+from driftwood.llm.textblocks import blocks
 
 
 def test_a_rising_chain_is_linked_in_few_passes(spark, monkeypatch):
@@ -70,3 +72,9 @@ def test_high_rates_keep_the_variance_of_a_poisson_count(spark):
     count = mixing.poisson_count(F.lit(30.0), mixing.hashed_unit(1, F.col("id")))
     mean, variance = spark.range(40_000).select(count.alias("c")).agg(F.avg("c"), F.var_samp("c")).first()
     assert mean == pytest.approx(30, rel=0.02) and variance == pytest.approx(30, rel=0.05)
+
+
+def test_blocks_of_text_stay_small():
+    texts = pa.array(["word " * 400] * 2000)
+    sizes = [block.column("text").nbytes for block in blocks(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text")]
+    assert sum(sizes) >= texts.nbytes - 10_000 and max(sizes) < 600_000
