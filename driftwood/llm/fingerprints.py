@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.storage import stored
@@ -45,11 +45,14 @@ def draws(turn: int) -> tuple[np.ndarray, np.ndarray]:
 #: Texts walked side by side.
 BLOCK = 12 << 20
 
-#: Fingerprints compared with each other at once, the chance to miss a pair
-#: that is just alike enough, and the 64-bit words of a fingerprint.
+#: Fingerprints compared with each other at once, and the chance to miss a pair
+#: that is just alike enough.
 MEMBERS = 2048
 MISSED = 0.001
-WORDS = ["w0", "w1", "w2", "w3"]
+#: Most unrelated fingerprints in a cell, which one task holds, and about how many share a bucket within it.
+CELL, BUCKET = 1 << 20, 16
+#: Fingerprints that fit in a processor's cache.
+BLOCK_ROWS = 1 << 14
 
 
 def character_codes(text: str) -> np.ndarray:
@@ -172,104 +175,133 @@ def fingerprint_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "te
     return walked.filter("place IS NULL").union(last.join(first, "part").mapInArrow(join_up, ROWS)).drop("text", "place", "part")
 
 
-def smallest_alike(ids: np.ndarray, prints: np.ndarray, others: np.ndarray, other_prints: np.ndarray, unequal: int) -> np.ndarray:
-    """For each id the smallest of ``others`` before it with at most ``unequal`` unequal bits, or the id itself.
-
-    Both lists of ids ascend; fingerprints are rows of four 64-bit words.
-    """
-    found = ids.copy()
-    for lo in range(0, len(ids), 64):
-        rows = prints[lo:lo + 64]
-        before = int(np.searchsorted(others, ids[lo:lo + 64][-1]))
-        for start in range(0, before, MEMBERS):
-            words = other_prints[start:min(start + MEMBERS, before)]
-            # most pairs differ too much in the first half already
-            half = np.bitwise_count(rows[:, :1] ^ words[:, 0]) + np.bitwise_count(rows[:, 1:2] ^ words[:, 1])
-            one, two = np.nonzero(half <= unequal)
-            rest = np.bitwise_count(rows[one, 2] ^ words[two, 2]) + np.bitwise_count(rows[one, 3] ^ words[two, 3])
-            near = half[one, two].astype(int) + rest <= unequal
-            np.minimum.at(found, lo + one[near], others[start + two[near]])
-    return found
+def chance(sampled: int, unequal: int, bits: int = BITS) -> float:
+    """The chance that ``sampled`` of ``bits`` bits miss all ``unequal`` ones."""
+    left = np.arange(bits, bits - sampled, -1)
+    return float(np.prod(np.maximum(left - unequal, 0) / left))
 
 
-def band_bits(count: int, unequal: int) -> np.ndarray:
-    """The bits that each band samples, for ``count`` fingerprints.
+def band_bits(count: int, unequal: int) -> tuple[np.ndarray, int, int]:
+    """For ``count`` fingerprints: the bits that each band samples, and the number and bits of the bands within a cell.
 
-    There are enough bits for buckets of about ``MEMBERS`` unrelated
-    fingerprints, and enough bands that two with ``unequal`` unequal bits
-    miss each other in all of them with a chance of at most ``MISSED``.
+    A band deals the fingerprints to cells by a few bits. Within a cell more
+    bands sample more of the other bits. There are enough of both that two
+    fingerprints with ``unequal`` unequal bits miss each other in all of them
+    with a chance of at most ``MISSED``.
     """
-    sampled = (max(count - 1, 0) // MEMBERS).bit_length()
-    if sampled == 0:
-        return np.zeros((1, 0), dtype=np.int64)
-    left = np.arange(BITS, BITS - sampled, -1)
-    meet = float(np.prod(np.maximum(left - unequal, 0) / left))
+    if count <= MEMBERS:
+        return np.zeros((1, 0), dtype=np.int64), 1, 0
+    sampled = max(3, ((count - 1) // CELL).bit_length())
+    inner = min(16, max(1, (count >> sampled) // BUCKET).bit_length())
+    meet = chance(inner, unequal, BITS - sampled)
+    tries = math.ceil(math.log(0.25) / math.log1p(-meet)) if 0 < meet < 1 else 1
+    meet = chance(sampled, unequal) * (1 - (1 - meet) ** tries)
     bands = math.ceil(math.log(MISSED) / math.log1p(-meet)) if 0 < meet < 1 else 1
     rng = np.random.default_rng(7)
-    return np.stack([rng.choice(BITS, sampled, replace=False) for _ in range(bands)])
+    return np.stack([rng.choice(BITS, sampled, replace=False) for _ in range(bands)]), tries, inner
+
+
+def close_pairs(words: np.ndarray, one: np.ndarray | slice, two: np.ndarray | slice, unequal: int) -> np.ndarray:
+    """Which of the paired columns of ``words``, four 64-bit words high, have at most ``unequal`` unequal bits."""
+    total = np.bitwise_count(words[0, one] ^ words[0, two])
+    for word in words[1:3]:
+        total += np.bitwise_count(word[one] ^ word[two])
+    # hardly an unrelated pair is left after three words, whose bits a byte can count
+    near = np.flatnonzero(total <= unequal)
+    one, two = (near + s.start if isinstance(s, slice) else s[near] for s in (one, two))
+    return near[total[near].astype(int) + np.bitwise_count(words[3, one] ^ words[3, two]) <= unequal]
+
+
+def first_alike(ids: np.ndarray, words: np.ndarray, samples: list[np.ndarray], unequal: int) -> np.ndarray:
+    """For each of the ascending ``ids`` the smallest alike one that shares a bucket with it, or the id itself.
+
+    Column k of ``words`` is the fingerprint of id k. Each of the ``samples``
+    lists the bits that choose the bucket. Members like the smallest id of
+    their bucket are settled by it, so large groups of copies cost one
+    comparison each. The others are compared with all smaller ids.
+    """
+    found = ids.copy()
+
+    def settle(later: np.ndarray, earlier: np.ndarray) -> None:
+        np.minimum.at(found, later, ids[earlier])
+
+    for sample in samples:
+        bucket = np.zeros(len(ids), dtype=np.uint16)
+        for k, bit in enumerate(sample.tolist()):
+            bucket |= (words[bit >> 6] >> np.uint64(bit & 63) & np.uint64(1)).astype(np.uint16) << np.uint16(k)
+        order = np.argsort(bucket, kind="stable")
+        bucket, here = bucket[order], words.take(order, axis=1)
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        sizes = np.diff(np.append(starts, len(ids)))
+        first = np.repeat(starts, sizes)
+        place = np.arange(len(ids)) - first
+        rows = np.flatnonzero(place)
+        near = rows[close_pairs(here, rows, first[rows], unequal)]
+        settle(order[near], order[first[near]])
+        # neighbours in order mostly share a bucket, and need no lookups
+        reach = int(np.quantile(place, 0.9)) if len(sample) else 0
+        reach = min(reach, 4 * BUCKET)
+        for lo in range(0, len(ids), BLOCK_ROWS):
+            for step in range(1, reach + 1):
+                later = slice(lo + step, min(lo + BLOCK_ROWS + step, len(ids)))
+                if later.start >= len(ids):
+                    break
+                close = lo + step + close_pairs(here, later, slice(lo, later.stop - step), unequal)
+                close = close[place[close] >= step]
+                settle(order[close], order[close - step])
+        place[near] = 0
+        rows = np.flatnonzero(place > reach + 1)
+        other = first[rows] + 1
+        while len(rows):
+            close = close_pairs(here, rows, other, unequal)
+            settle(order[rows[close]], order[other[close]])
+            other += 1
+            left = other < rows - reach
+            left[close] = False
+            rows, other = rows[left], other[left]
+    return found
 
 
 def alike(prints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.75) -> DataFrame:
     """(key, copy_of): the smallest id of a document whose fingerprint is at least ``least`` alike.
 
     Bands of random bits bring similar fingerprints together; their number
-    follows from ``least``, so that hardly a pair is missed. In each bucket
-    a document is compared with the smallest id there, which settles most
-    members of a large group of copies at one comparison each. Every other
-    member is compared with all smaller ids of the bucket, on all bits. Large
-    buckets are cut into parts that are compared by different tasks. A
-    document that is like no earlier one names itself.
+    follows from ``least``, so that hardly a pair is missed. Few bits deal
+    the fingerprints to cells that a task can hold, and the finer search
+    happens there, so each fingerprint is sent to few places however many
+    there are. A document that is like no earlier one names itself.
     """
     unequal = int(np.arccos(least) / np.pi * BITS + 1e-9)
     equal = stored(prints.filter(F.col(key).isNotNull()).groupBy(F.col(fingerprint).alias("print"))
                    .agg(F.min(F.col(key).cast("long")).alias("first")).select("first", "print"), "distinct-fingerprints")
-    chosen = band_bits(equal.count(), unequal)
-    bands, weights = len(chosen), 1 << np.arange(chosen.shape[1], dtype=np.int64)
+    chosen, tries, inner = band_bits(equal.count(), unequal)
+    bands, sampled = chosen.shape
+    weights = 1 << np.arange(sampled, dtype=np.int64)
 
-    def sample_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, MEMBERS):
                 part = batch.slice(lo, MEMBERS)
                 raw = np.frombuffer(bytes.fromhex("".join(part.column("print").to_pylist())), np.uint8).reshape(part.num_rows, -1)
-                keys = np.unpackbits(raw, axis=1)[:, chosen] @ weights * bands + np.arange(bands)
-                words = np.repeat(raw.view(np.int64), bands, axis=0)
+                bits = np.unpackbits(raw, axis=1, bitorder="little")
+                cells = bits[:, chosen] @ weights * bands + np.arange(bands)
+                packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(BITS // 8), len(raw), [None, pa.py_buffer(raw)]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel()), pa.array(np.repeat(part.column("first").to_numpy(), bands)),
-                     *[pa.array(np.ascontiguousarray(words[:, k])) for k in range(4)]], names=["bucket", "first", *WORDS])
-
-    def settle(group: pa.Table) -> pa.Table:
-        group = group.sort_by("first")
-        ids = group.column("first").to_numpy()
-        words = np.stack([group.column(w).to_numpy() for w in WORDS], axis=1).view(np.uint64)
-        asks, answers = (group.column(c).to_numpy() for c in ("asks", "answers"))
-        found = smallest_alike(ids[asks], words[asks], ids[answers], words[answers], unequal)
-        near = found < ids[asks]
-        return pa.table({"first": ids[asks][near], "copy": found[near]})
-
-    # cheaper to sample again than to store: a fingerprint has one row per band
-    buckets = equal.mapInArrow(sample_bits, "bucket long, first long, " + ", ".join(f"{w} long" for w in WORDS))
-    leaders = stored(buckets.groupBy("bucket").agg(F.min(F.struct("first", *WORDS)).alias("leader"), F.count(F.lit(1)).alias("members"))
-                     .filter("members > 1"), "fingerprint-leaders")
-    apart = sum((F.bit_count(F.col(w).bitwiseXOR(F.col(f"leader.{w}"))) for w in WORDS), F.lit(0))
-    compared = buckets.join(leaders, "bucket").withColumn("open", apart > unequal)
-    explained = compared.filter("NOT open").groupBy("first").agg(F.min("leader.first").alias("copy"))
-    unsettled = stored(compared.filter("open").groupBy("bucket").agg(F.count(F.lit(1)).alias("asking")), "fingerprint-unsettled")
-
-    def part(members: str, seed: int) -> tuple[Column, Column]:
-        """Number of parts, and the row's own."""
-        parts = F.ceil(F.col(members) / (4 * MEMBERS)).cast("int")
-        return parts, F.pmod(F.xxhash64("first", F.lit(seed)), parts).cast("int")
-
-    (rows, row), (columns, column) = part("asking", 1), part("members", 2)
-    cells = F.array_distinct(F.concat(
-        F.transform(F.sequence(F.lit(0), rows - 1), lambda r: F.struct(r.alias("row"), column.alias("column"))),
-        F.when(F.col("open"), F.transform(F.sequence(F.lit(0), columns - 1), lambda c: F.struct(row.alias("row"), c.alias("column"))))
-        .otherwise(F.array().cast("array<struct<row:int,column:int>>"))))
-    settled = (compared.join(unsettled, "bucket").select("*", F.explode(cells).alias("cell"))
-               .select("bucket", "cell", "first", *WORDS, (F.col("open") & (F.col("cell.row") == row)).alias("asks"),
-                       (F.col("cell.column") == column).alias("answers"))
-               .groupBy("bucket", "cell").applyInArrow(settle, "first long, copy long"))
-    found = explained.union(settled).groupBy("first").agg(F.min("copy").alias("copy_of"))
+                    [pa.array(cells.ravel()), pa.array(np.repeat(part.column("first").to_numpy(), bands)),
+                     packed.take(pa.array(np.repeat(np.arange(len(raw)), bands)))], names=["cell", "first", "bits"])
+
+    def settle(cell: pa.Table) -> pa.Table:
+        band = cell.column("cell")[0].as_py() % bands
+        ids = cell.column("first").to_numpy()
+        words = np.frombuffer(b"".join(cell.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
+        order = np.argsort(ids)
+        ids, words = ids[order], np.ascontiguousarray(words[order].T)
+        rng, others = np.random.default_rng(band), np.setdiff1d(np.arange(BITS), chosen[band])
+        found = first_alike(ids, words, [rng.choice(others, inner, replace=False) for _ in range(tries)], unequal)
+        return pa.table({"first": ids[found < ids], "copy": found[found < ids]})
+
+    found = (equal.mapInArrow(deal, "cell long, first long, bits binary").groupBy("cell").applyInArrow(settle, "first long, copy long")
+             .groupBy("first").agg(F.min("copy").alias("copy_of")))
     copies = equal.join(found, "first", "left").select(F.col("print").alias(fingerprint), F.coalesce("copy_of", "first").alias("copy_of"))
     return prints.select(key, fingerprint).join(copies, fingerprint, "left").select(
         key, F.coalesce("copy_of", key).alias("copy_of"))
