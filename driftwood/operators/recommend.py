@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,24 +42,36 @@ def upsert_ratings(current: DataFrame | None, events: DataFrame) -> DataFrame:
 
 
 #: Pairs of one user's ratings that a task sums up.
-PAIRS_PER_TASK = 1_000_000
+PAIRS_PER_TASK = 4_000_000
 
 
-def item_similarity(ratings: DataFrame, block_size: int = 512) -> DataFrame:
-    """Cosine similarity over common raters and their count, per item pair a < b.
+def item_similarity(ratings: DataFrame) -> DataFrame:
+    """Cosine similarity and co-rater count over common raters, per item pair a < b.
 
-    Most pairs have few common raters, so summing before the shuffle saves
-    nothing. The pairs are dealt to tasks first, and their number decides how
-    many tasks there are: a task's memory does not grow with the ratings.
+    There are far more pairs than ratings, so ratings travel and pairs do not:
+    items are dealt to blocks, and every two blocks form a cell, which gets
+    the ratings of both and sums up their pairs where they arise. The number
+    of pairs decides how many blocks there are. A task's memory does not grow
+    with the ratings, nor with those of one user.
     """
     count = F.count(F.lit(1))
     total = ratings.groupBy(USER).agg((count * (count - 1) / 2).alias("n")).agg(F.sum("n")).first()[0] or 0
-    pairs = within_group_pairs(ratings.select(USER, ITEM, RATING), [USER], ITEM, [RATING], block_size).select(
-        "item_a", "item_b", "rating_a", "rating_b").repartition(int(total // PAIRS_PER_TASK) + 1, "item_a", "item_b")
-    ra, rb = F.col("rating_a"), F.col("rating_b")
-    agg = pairs.groupBy(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b")).agg(
-        F.sum(ra * rb).alias("_ab"), F.sum(ra * ra).alias("_aa"), F.sum(rb * rb).alias("_bb"),
-        F.count(F.lit(1)).alias("strength"))
+    tasks = int(total // PAIRS_PER_TASK) + 1
+    blocks = math.isqrt(2 * tasks - 1)
+    block, other = F.col("block"), F.col("other")
+    lists = (ratings.groupBy(USER, F.pmod(F.xxhash64(ITEM), F.lit(blocks)).cast("int").alias("block"))
+             .agg(F.collect_list(F.struct(F.col(ITEM).alias("item"), F.col(RATING).alias("rating"))).alias("items")))
+    cells = (lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+             .select(USER, "items", (F.least(block, other) * blocks + F.greatest(block, other)).alias("cell"), (block == other).alias("same"))
+             .repartition(tasks, "cell").groupBy("cell", USER).agg(F.collect_list("items").alias("sides"), F.first("same").alias("same")))
+    pairs = (cells.filter(F.col("same") | (F.size("sides") == 2))
+             .select("cell", "same", F.element_at("sides", -1).alias("ys"), F.explode(F.col("sides")[0]).alias("x"))
+             .select("cell", "same", "x", F.explode("ys").alias("y")).filter(~F.col("same") | (F.col("x.item") < F.col("y.item"))))
+    ordered = F.col("x.item") < F.col("y.item")
+    one, two = F.when(ordered, F.col("x")).otherwise(F.col("y")), F.when(ordered, F.col("y")).otherwise(F.col("x"))
+    ra, rb = one["rating"], two["rating"]
+    agg = pairs.groupBy("cell", one["item"].alias("movie_a"), two["item"].alias("movie_b")).agg(
+        F.sum(ra * rb).alias("_ab"), F.sum(ra * ra).alias("_aa"), F.sum(rb * rb).alias("_bb"), count.alias("strength"))
     score = F.try_divide(F.col("_ab"), F.sqrt(F.col("_aa")) * F.sqrt(F.col("_bb")))
     return agg.select("movie_a", "movie_b", score.alias("score"), "strength")
 

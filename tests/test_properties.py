@@ -194,3 +194,10 @@ def test_tasks_of_item_similarity_grow_with_the_pairs(spark, monkeypatch):
     got = recommend.item_similarity(ratings)
     assert got.rdd.getNumPartitions() == 20 * 190 // 100 + 1
     assert got.count() == 20 * 190
+
+
+def test_item_similarity_sends_ratings_but_no_pairs(spark):
+    ratings = spark.range(400).select((F.col("id") % 20).alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("rating"))
+    plan = recommend.item_similarity(ratings)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cell" in plan
+    assert not any(f"hashpartitioning({name}" in plan for name in ("item_a", "movie_a"))
