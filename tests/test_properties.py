@@ -196,7 +196,8 @@ def test_tasks_of_item_similarity_grow_with_the_pairs(spark, monkeypatch):
     assert got.count() == 20 * 190
 
 
-def test_item_similarity_sends_ratings_but_no_pairs(spark):
+def test_item_similarity_sends_ratings_but_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRS_PER_TASK", 100)
     ratings = spark.range(400).select((F.col("id") % 20).alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("rating"))
     plan = recommend.item_similarity(ratings)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(cell" in plan
