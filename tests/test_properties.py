@@ -1,13 +1,16 @@
 """Operators that split large groups must agree with brute force."""
 
 import itertools
+import math
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftwood.operators import pairs, ranking, recommend, sampling, sketches
+from driftwood.operators import corated, pairs, ranking, recommend, sampling, sketches
 from driftwood.operators.arrayindex import ArrayIndexer, ArrayIndexerModel
 
 
@@ -202,3 +205,40 @@ def test_item_similarity_sends_ratings_but_no_pairs(spark, monkeypatch):
     plan = recommend.item_similarity(ratings)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(cell" in plan
     assert not any(f"hashpartitioning({name}" in plan for name in ("item_a", "movie_a"))
+
+
+def test_neighbour_predictions_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "STRIPS", 5)
+    rng = random.Random(3)
+    rated = {(u, m): rng.choice([0.0, 1.0, 2.5, 4.0, 5.0]) for u in range(12) for m in rng.sample(range(15), 9)}
+    asked = [(u, m) for u in range(13) for m in range(16)]
+
+    def score(a, b):
+        both = [(rated[u, a], rated[u, b]) for u in range(12) if (u, a) in rated and (u, b) in rated]
+        size = math.sqrt(sum(x * x for x, _ in both)) * math.sqrt(sum(y * y for _, y in both))
+        return sum(x * y for x, y in both) / size if size else 0.0
+
+    def expected(u, m):
+        near = sorted((-score(m, n), n) for (v, n) in rated if v == u and n != m and score(m, n) > 0)[:3]
+        return sum(-s * rated[u, n] for s, n in near) / sum(-s for s, _ in near) if near else None
+
+    ratings = spark.createDataFrame([(u, m, r) for (u, m), r in rated.items()], "user_id long, movie_id long, rating double")
+    got = recommend.predict_item_cf(spark.createDataFrame(asked, "user_id long, movie_id long"), ratings, 3).collect()
+    assert {(r["user_id"], r["movie_id"]) for r in got} == set(asked) and len(got) == len(asked)
+    for r in got:
+        assert r["prediction"] == pytest.approx(expected(r["user_id"], r["movie_id"])), r
+
+
+def test_neighbour_predictions_send_no_pairs(spark):
+    ratings = spark.range(400).select((F.col("id") % 20).alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("rating"))
+    plan = recommend.predict_item_cf_rated(ratings)._jdf.queryExecution().executedPlan().toString()
+    keys = {k.split("#")[0] for found in re.findall(r"hashpartitioning\(([^)]*)\)", plan) for k in found.split(", ") if "#" in k}
+    assert keys == {"user_id", "movie_id", "strip"}
+
+
+def test_pairs_of_an_item_stay_together(monkeypatch):
+    monkeypatch.setattr(corated, "PIECE", 4)
+    x, y = np.array([3, 1, 3, 2]), np.array([1, 2, 3, 2, 3])
+    pieces = list(corated.co_ratings(x, np.array([0, 0, 3, 3]), np.array([3, 3, 2, 2]), y, np.not_equal))
+    runs = [(x[i[s]], y[j[s]]) for i, j, starts in pieces for s in starts]
+    assert len(pieces) > 1 and sorted(runs) == sorted(set(runs)) == [(1, 2), (1, 3), (2, 3), (3, 1), (3, 2)]
