@@ -181,3 +181,15 @@ def test_small_training_tables_are_fitted_in_one_task(spark):
     table = for_training(rows, ["id"])
     assert table.rdd.getNumPartitions() == 1 and table.count() == 200
     table.unpersist()
+
+
+def test_independent_fits_run_side_by_side(spark):
+    import threading
+
+    from driftwood.models.tuning import side_by_side
+    together = threading.Barrier(3, timeout=20)  # opens only while all three jobs wait in it
+
+    def job(n: int) -> int:
+        together.wait()
+        return spark.range(n).count()
+    assert side_by_side(spark, [lambda n=n: job(n) for n in (3, 1, 2)]) == [3, 1, 2]
